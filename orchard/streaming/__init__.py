@@ -1,0 +1,8 @@
+"""Streaming jobs.
+
+All analyses in this library work on bounded tables: corpora, customer
+exports and measurement files.  None of them needs unbounded input, event
+time or state across micro-batches, so this package holds no jobs; every
+operator elsewhere is a plain batch DataFrame transformation and can be
+applied to each micro-batch of a ``foreachBatch`` sink if one is wanted.
+"""
