@@ -1,8 +1,9 @@
 """Projections, filters, ordering, positions and splits.
 
 Global order (positions, running sums) is computed without a window over a
-single partition: rows are range-partitioned on the sort key, each range is
-numbered on its own, and a small table of per-range offsets is joined back.
+single partition: rows are range-partitioned on the sort key (the bucket of
+each row is checkpointed once), each range is numbered on its own, and a
+small table of per-range offsets is joined back.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orchard.session import cut_lineage
+
 _BUCKET = "_orchard_bucket"
 
 
@@ -43,9 +46,14 @@ def ordered_running(
     sums = dict(sums or {})
     order_cols = _as_columns(order)
     parts = list(partition_by)
-    ranged = df.repartitionByRange(
-        _bucket_count(df, n_buckets), *[F.col(p) for p in parts], *order_cols
-    ).withColumn(_BUCKET, F.spark_partition_id())
+    # The range bounds come from a sample, so the bucket of each row is
+    # written once: ranks and offsets must see the same assignment, also
+    # when a task is recomputed.
+    ranged = cut_lineage(
+        df.repartitionByRange(
+            _bucket_count(df, n_buckets), *[F.col(p) for p in parts], *order_cols
+        ).withColumn(_BUCKET, F.spark_partition_id())
+    )
     local_w = (
         Window.partitionBy(*parts, _BUCKET)
         .orderBy(*order_cols)
