@@ -172,3 +172,131 @@ def bank_stratified_folds(spark: SparkSession, data_dir: str, seed: int = 42) ->
 
     c = customers(spark, data_dir).select(ID, LABEL)
     return stratified_folds(c, ID, LABEL, 10, seed).select(ID, LABEL, "fold")
+
+
+# Reference SQL (DuckDB, tables registered as views by name) stating what
+# the jobs above return, used by the tests.
+
+BANK_COLUMNS = [
+    ("matricul", "num"), ("departem", "txt"), ("ptvente", "txt"), ("sexe", "txt"), ("age", "num"),
+    ("sitfamil", "txt"), ("anciente", "num"), ("csp", "txt"), ("codeqlt", "txt"), ("agemvt", "txt"),
+    ("nbpaiecb", "txt"), ("nbimpaye", "num"), ("mtrejet", "num"), ("nbopguic", "num"), ("moycredi", "num"),
+    ("nbop", "num"), ("mtfactur", "num"), ("mtvie", "num"), ("nbeparlt", "num"), ("mteparlt", "num"),
+    ("nbcb", "num"), ("nbcbptar", "num"), ("aveparfi", "num"), ("engagemm", "num"), ("engageml", "num"),
+    ("mtbon", "num"), ("nbbon", "num"), ("mteparte", "num"), ("nbeparte", "num"), ("cartevp", "txt"),
+    ("cartevpr", "num"),
+]
+
+CUSTOMERS_SQL = "SELECT DISTINCT * FROM bank_customers"
+
+NULLED_CUSTOMERS_SQL = (
+    "SELECT * REPLACE (" + ", ".join(f"nullif({t}, '.') AS {t}" for t in TARGETS) + f") FROM ({CUSTOMERS_SQL})"
+)
+
+SENTINEL_COLUMNS_SQL = "SELECT * FROM (" + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count_if({c}::VARCHAR = '.') AS n_dot, count_if({c}::VARCHAR = 'NA') AS n_na "
+    "FROM bank_customers"
+    for c, _ in BANK_COLUMNS
+) + ") WHERE n_dot > 0 OR n_na > 0"
+
+SENTINEL_NULLED_SQL = (
+    "SELECT * REPLACE (" + ", ".join(f"nullif({t}, '.') AS {t}" for t in TARGETS) + ") FROM bank_customers"
+)
+
+LEVEL_COUNT_CAST_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(DISTINCT {c}) AS n_levels, count(DISTINCT {c}) > 10 AS \"cast\" "
+    f"FROM ({SENTINEL_NULLED_SQL})"
+    for c, kind in BANK_COLUMNS if kind == "txt"
+)
+
+FITTING_COLUMNS_SQL = "SELECT * EXCLUDE (" + ", ".join(UNUSABLE) + ") FROM bank_customers"
+
+CATEGORY_LEVELS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, {c} AS level, "
+    f"(row_number() OVER (ORDER BY {c}) - 1)::INTEGER AS level_index, n FROM "
+    f"(SELECT {c}, count(*) AS n FROM ({NULLED_CUSTOMERS_SQL}) WHERE {c} IS NOT NULL GROUP BY {c})"
+    for c in ENCODED
+)
+
+MERGED_CSP_COUNTS_SQL = f"""
+SELECT CASE WHEN csp = 'Pagri' THEN 'Pinc' ELSE csp END AS csp, count(*) AS n
+FROM ({CUSTOMERS_SQL}) WHERE csp IS NOT NULL GROUP BY 1
+"""
+
+CATEGORY_VALUE_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, {c}::VARCHAR AS value, count(*) AS n FROM ({CUSTOMERS_SQL}) GROUP BY {c}"
+    for c in CATEGORICAL
+)
+
+_NUMERIC_VIEW_SQL = (
+    f"SELECT * REPLACE (TRY_CAST(agemvt AS DOUBLE) AS agemvt, TRY_CAST(nbpaiecb AS DOUBLE) AS nbpaiecb) "
+    f"FROM ({NULLED_CUSTOMERS_SQL})"
+)
+
+NUMERIC_COLUMN_SUMMARY_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, min({c})::DOUBLE AS min, quantile_cont({c}, 0.25)::DOUBLE AS q1, "
+    f"quantile_cont({c}, 0.5)::DOUBLE AS median, avg({c})::DOUBLE AS mean, quantile_cont({c}, 0.75)::DOUBLE AS q3, "
+    f"max({c})::DOUBLE AS max, count(*) - count({c}) AS n_missing FROM ({_NUMERIC_VIEW_SQL})"
+    for c, kind in BANK_COLUMNS if kind == "num" or c in ("agemvt", "nbpaiecb")
+)
+
+MISSING_SHARES_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, avg(({c} IS NULL)::INTEGER)::DOUBLE AS missing_share, "
+    + (f"avg(({c} IS NULL)::INTEGER)::DOUBLE" if c in TARGETS else "0.0::DOUBLE")
+    + f" AS imputed_share FROM ({NULLED_CUSTOMERS_SQL})"
+    for c, _ in BANK_COLUMNS
+)
+
+MISSING_PATTERNS_SQL = (
+    "SELECT " + ", ".join(f"{t} IS NULL AS {t}_imp" for t in TARGETS)
+    + f", count(*) AS n FROM ({NULLED_CUSTOMERS_SQL}) GROUP BY ALL"
+)
+
+POSITION_SPLIT_SQL = f"""
+SELECT matricul, row_number() OVER (ORDER BY matricul) AS position,
+       CASE WHEN row_number() OVER (ORDER BY matricul) <= 650 THEN 'train' ELSE 'test' END AS part
+FROM ({CUSTOMERS_SQL})
+"""
+
+FOLD_THREE_SPLIT_SQL = f"""
+SELECT matricul, (matricul % 10)::INTEGER AS fold, CASE WHEN matricul % 10 = 3 THEN 'test' ELSE 'train' END AS role
+FROM ({CUSTOMERS_SQL})
+"""
+
+
+def _gower_sql(target: str) -> str:
+    others = [(c, k) for c, k in BANK_COLUMNS if c not in ("matricul", target)]
+    parts, valid = [], []
+    for c, k in others:
+        if k == "num":
+            parts.append(
+                f"CASE WHEN (SELECT max({c}) - min({c}) FROM d) > 0 "
+                f"THEN abs(r.{c} - o.{c}) / (SELECT max({c}) - min({c}) FROM d) ELSE 0 END"
+            )
+            valid.append("1")
+        else:
+            parts.append(f"CASE WHEN r.{c} IS NULL OR o.{c} IS NULL THEN 0 ELSE (r.{c} <> o.{c})::INTEGER END")
+            valid.append(f"CASE WHEN r.{c} IS NULL OR o.{c} IS NULL THEN 0 ELSE 1 END")
+    return f"""
+SELECT matricul, value FROM (
+  SELECT matricul, value, row_number() OVER (PARTITION BY matricul ORDER BY count(*) DESC, value) AS rk
+  FROM (
+    SELECT r.matricul, o.{target} AS value,
+           row_number() OVER (PARTITION BY r.matricul
+             ORDER BY ({' + '.join(parts)})::DOUBLE / ({' + '.join(valid)}), o.matricul) AS nn
+    FROM d r JOIN d o ON r.{target} IS NULL AND o.{target} IS NOT NULL)
+  WHERE nn <= 5 GROUP BY matricul, value)
+WHERE rk = 1
+"""
+
+
+KNN_IMPUTATION_SQL = (
+    f"WITH d AS ({NULLED_CUSTOMERS_SQL}), "
+    + ", ".join(f"f_{t} AS ({_gower_sql(t)})" for t in TARGETS)
+    + " SELECT d.matricul, "
+    + ", ".join(f"coalesce(d.{t}, f_{t}.value) AS {t}" for t in TARGETS)
+    + ", "
+    + ", ".join(f"d.{t} IS NULL AS {t}_imp" for t in TARGETS)
+    + " FROM d "
+    + " ".join(f"LEFT JOIN f_{t} ON f_{t}.matricul = d.matricul" for t in TARGETS)
+)

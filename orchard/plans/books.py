@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orchard.functions.stopwords import ENGLISH_STOPWORDS
 from orchard.functions.text import clean_text
 from orchard.operators import frames, graph, terms
 from orchard.session import scratch_path
@@ -262,3 +263,154 @@ def entity_modularity(spark: SparkSession, data_dir: str) -> DataFrame:
     g = graph.materialize(entity_graph(spark, data_dir))
     membership = graph.connected_components(g).withColumnRenamed("component", "community")
     return graph.modularity(g, membership)
+
+
+# Reference SQL (DuckDB, tables registered as views by name) stating what
+# the jobs above return, used by the tests.
+
+STOPWORD_LIST_SQL = "[" + ", ".join("'" + w.replace("'", "''") + "'" for w in ENGLISH_STOPWORDS) + "]"
+
+CLEANED_BOOKS_SQL = f"""
+SELECT doc_id, doc,
+  regexp_replace(regexp_replace(
+    array_to_string(list_transform(
+      string_split(lower(regexp_replace(regexp_replace(text, '\\s+', ' ', 'g'), '[[:punct:]]+', '', 'g')), ' '),
+      lambda w: CASE WHEN list_contains({STOPWORD_LIST_SQL}, w) THEN '' ELSE w END), ' '),
+    '[0-9]+', '', 'g'), '\\s+', ' ', 'g') AS clean_text
+FROM books
+"""
+
+BOOK_TERM_COUNTS_SQL = f"""
+SELECT doc, term, count(*) AS n
+FROM (SELECT doc, unnest(string_split(clean_text, ' ')) AS term FROM ({CLEANED_BOOKS_SQL}))
+WHERE length(term) >= 3 GROUP BY doc, term
+"""
+
+BOOK_DOCUMENT_FREQUENCY_SQL = f"SELECT term, count(*) AS df FROM ({BOOK_TERM_COUNTS_SQL}) GROUP BY term"
+
+PRUNED_BOOK_COUNTS_SQL = f"""
+WITH counts AS ({BOOK_TERM_COUNTS_SQL})
+SELECT doc, term, n FROM counts
+WHERE term IN (SELECT term FROM counts GROUP BY term
+               HAVING count(*) > (SELECT count(*) FROM books) * 0.4)
+"""
+
+NAME_LEXICON_SQL = f"""
+SELECT doc, term, count(*) AS n
+FROM (SELECT doc, unnest(string_split(regexp_replace(lower(regexp_replace(text, '[[:punct:]]+', '', 'g')),
+                                                     '\\s+', ' ', 'g'), ' ')) AS term
+      FROM name_lists)
+WHERE length(term) >= 3 AND NOT list_contains({STOPWORD_LIST_SQL}, term)
+GROUP BY doc, term
+"""
+
+ENTITY_COUNTS_SQL = f"""
+SELECT doc, term, n FROM ({PRUNED_BOOK_COUNTS_SQL})
+WHERE term IN (SELECT term FROM ({NAME_LEXICON_SQL}))
+"""
+
+ENTITY_EDGES_SQL = f"""
+WITH c AS ({ENTITY_COUNTS_SQL})
+SELECT a.term AS src, b.term AS dst, sum(a.n * b.n)::BIGINT AS weight
+FROM c a JOIN c b ON a.doc = b.doc AND a.term < b.term GROUP BY a.term, b.term
+"""
+
+BOOK_PAIR_WEIGHTS_SQL = f"""
+WITH c AS ({PRUNED_BOOK_COUNTS_SQL})
+SELECT a.term AS src, b.term AS dst, sum(a.n * b.n)::BIGINT AS weight
+FROM c a JOIN c b ON a.doc = b.doc AND a.term < b.term GROUP BY a.term, b.term
+"""
+
+SECOND_BOOK_FREQUENT_TERMS_SQL = f"""
+SELECT term, n FROM ({PRUNED_BOOK_COUNTS_SQL})
+WHERE doc = (SELECT doc FROM books ORDER BY doc LIMIT 1 OFFSET 1) AND n >= 100
+"""
+
+WIDESPREAD_TERMS_SQL = f"""
+SELECT 'books' AS source, term, count(*) AS df FROM ({BOOK_TERM_COUNTS_SQL}) GROUP BY term HAVING count(*) > 5
+UNION ALL
+SELECT 'names' AS source, term, count(*) AS df FROM ({NAME_LEXICON_SQL}) GROUP BY term HAVING count(*) > 2
+"""
+
+FIRST_BOOK_TERMS_SQL = f"""
+SELECT DISTINCT term FROM ({PRUNED_BOOK_COUNTS_SQL})
+WHERE doc = (SELECT doc FROM books ORDER BY doc LIMIT 1) AND n > 0
+"""
+
+MATRIX_CORNER_SQL = f"""
+WITH p AS ({PRUNED_BOOK_COUNTS_SQL}),
+     d AS (SELECT doc FROM books ORDER BY doc LIMIT 5),
+     t AS (SELECT DISTINCT term FROM p ORDER BY term LIMIT 5)
+SELECT d.doc, t.term, coalesce(p.n, 0)::BIGINT AS n
+FROM d CROSS JOIN t LEFT JOIN p ON p.doc = d.doc AND p.term = t.term
+"""
+
+FIRST_BOOK_ENTITY_PAIRS_SQL = f"""
+WITH c AS (SELECT * FROM ({ENTITY_COUNTS_SQL}) WHERE doc = (SELECT doc FROM books ORDER BY doc LIMIT 1))
+SELECT a.term AS src, b.term AS dst, (a.n * b.n)::BIGINT AS weight
+FROM c a JOIN c b ON a.term < b.term
+"""
+
+STRONGEST_ENTITY_PAIRS_SQL = f"""
+SELECT * FROM (
+  SELECT (row_number() OVER (ORDER BY weight DESC, src, dst))::INTEGER AS rank, src, dst, weight
+  FROM ({ENTITY_EDGES_SQL}))
+WHERE rank <= 20
+"""
+
+ENTITY_GRAPH_ROWS_SQL = f"""
+SELECT 'vertex' AS kind, term AS src, NULL::VARCHAR AS dst, NULL::BIGINT AS weight
+FROM (SELECT DISTINCT term FROM ({ENTITY_COUNTS_SQL}))
+UNION ALL
+SELECT 'edge' AS kind, src, dst, weight FROM ({ENTITY_EDGES_SQL})
+"""
+
+ENTITY_DEGREE_SQL = f"""
+WITH v AS (SELECT DISTINCT term FROM ({ENTITY_COUNTS_SQL})),
+     e AS ({ENTITY_EDGES_SQL}),
+     ends AS (SELECT src AS term FROM e UNION ALL SELECT dst AS term FROM e)
+SELECT v.term, count(ends.term) AS degree FROM v LEFT JOIN ends USING (term) GROUP BY v.term
+"""
+
+ENTITY_PROMINENCE_SQL = f"""
+WITH d AS ({ENTITY_DEGREE_SQL})
+SELECT term, degree,
+       CASE WHEN (SELECT max(degree) FROM d) = 0 THEN 0.2
+            ELSE 2.2 * degree / (SELECT max(degree) FROM d) + 0.2 END AS prominence
+FROM d
+"""
+
+ENTITY_EDGE_INTENSITY_SQL = f"""
+WITH e AS ({ENTITY_EDGES_SQL})
+SELECT src, dst, weight, (ln(weight) + 0.4) / (SELECT max(ln(weight) + 0.4) FROM e) AS intensity FROM e
+"""
+
+_ASSOCIATION_SQL = """
+WITH p AS ({pruned}),
+     probes AS ({probes}),
+     nd AS (SELECT count(*)::DOUBLE AS n FROM books),
+     tot AS (SELECT term, sum(n)::DOUBLE AS sx, sum(n * n)::DOUBLE AS sxx FROM p GROUP BY term),
+     pairs AS (SELECT a.term AS probe, b.term AS term, sum(a.n * b.n)::DOUBLE AS sxy
+               FROM p a JOIN p b ON a.doc = b.doc
+               WHERE a.term IN (SELECT term FROM probes) AND b.term NOT IN (SELECT term FROM probes)
+               GROUP BY a.term, b.term),
+     stats AS (SELECT c.probe, c.term, nd.n * c.sxy - tp.sx * tt.sx AS num,
+                      nd.n * tp.sxx - tp.sx * tp.sx AS vx, nd.n * tt.sxx - tt.sx * tt.sx AS vy
+               FROM pairs c, nd, tot tp, tot tt WHERE tp.term = c.probe AND tt.term = c.term)
+SELECT probe, term, round(num / (sqrt(vx) * sqrt(vy)), 2) AS r FROM stats
+WHERE vx > 0 AND vy > 0 AND num / (sqrt(vx) * sqrt(vy)) >= {limit}
+"""
+
+TERM_ASSOCIATIONS_SQL = _ASSOCIATION_SQL.format(
+    pruned=PRUNED_BOOK_COUNTS_SQL,
+    probes=f"""SELECT term FROM ({NAME_LEXICON_SQL}) GROUP BY term HAVING count(*) > 2
+               INTERSECT SELECT term FROM ({PRUNED_BOOK_COUNTS_SQL})""",
+    limit=0.9,
+)
+
+LEAD_CHARACTER_SQL = f"SELECT term FROM ({ENTITY_COUNTS_SQL}) GROUP BY term ORDER BY sum(n) DESC, term LIMIT 1"
+
+ASSOCIATED_ENTITIES_SQL = f"""
+SELECT term, r FROM ({_ASSOCIATION_SQL.format(pruned=PRUNED_BOOK_COUNTS_SQL, probes=LEAD_CHARACTER_SQL, limit=0.5)})
+WHERE term IN (SELECT term FROM ({NAME_LEXICON_SQL}))
+"""

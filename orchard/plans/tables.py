@@ -142,3 +142,51 @@ def load_key_value_table(
     catalog.create_table(spark, name, "key INT, value STRING")
     catalog.load_into_table(spark, text_path, name, sep="\x01")
     return catalog.query_table(spark, name, ["key", "value"])
+
+
+# Reference SQL (DuckDB, tables registered as views by name) stating what
+# the jobs above return, used by the tests.
+
+SETOSA_FLOWERS_SQL = "SELECT * FROM flowers WHERE Species = 'setosa'"
+
+LONG_PETAL_FLOWERS_SQL = (
+    "SELECT * FROM flowers WHERE Petal_Length > 1.5 AND NOT isnan(Petal_Length)"
+)
+
+SEPAL_LENGTHS_SQL = "SELECT flower_id, Sepal_Length FROM flowers"
+
+SPECIES_COUNT_RANKING_SQL = """
+SELECT Species, count(Species) AS n,
+       (row_number() OVER (ORDER BY count(Species) DESC, Species ASC NULLS LAST))::INTEGER AS rank
+FROM flowers GROUP BY Species
+"""
+
+PASSENGER_COUNT_SQL = "SELECT count(*) AS n FROM passengers"
+
+TICKET_NAN_FLAGS_SQL = """
+SELECT PassengerId, Ticket, coalesce(isnan(TRY_CAST(trim(Ticket) AS DOUBLE)), false) AS is_nan
+FROM passengers
+"""
+
+SELECTED_TICKET_COUNT_SQL = "SELECT count(*) AS n FROM (SELECT Ticket FROM passengers)"
+
+PASSENGER_TYPES = [
+    ("PassengerId", "bigint"), ("Survived", "int"), ("Pclass", "int"), ("Name", "string"),
+    ("Sex", "string"), ("Age", "double"), ("SibSp", "int"), ("Parch", "int"),
+    ("Ticket", "string"), ("Fare", "double"), ("Cabin", "string"), ("Embarked", "string"),
+]
+
+PASSENGER_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, {i + 1} AS position, '{t}' AS data_type, "
+    f"count(DISTINCT {c}) AS n_distinct, count(*) AS n_rows, {len(PASSENGER_TYPES)} AS n_columns FROM passengers"
+    for i, (c, t) in enumerate(PASSENGER_TYPES)
+)
+
+PASSENGER_ROUNDTRIP_SQL = "SELECT * FROM passengers"
+
+FIRST_FLIGHTS_SQL = """
+SELECT * FROM (
+  SELECT *, (row_number() OVER (ORDER BY time_hour, sched_dep_time, flight_id, recorded_at))::INTEGER AS rank
+  FROM flights)
+WHERE rank <= 20
+"""
