@@ -271,3 +271,101 @@ def edge_intensity(g: Graph) -> DataFrame:
     e = g.edges.withColumn("_v", F.log(F.col("weight").cast("double")) + F.lit(0.4))
     top = e.agg(F.max("_v").alias("top")).first()["top"]
     return e.select("src", "dst", "weight", (F.col("_v") / F.lit(top)).alias("intensity"))
+
+
+def walk_probabilities(g: Graph, steps: int = 4, min_prob: float = 0.0) -> DataFrame:
+    """``(i, k, p)``: probability that a ``steps``-step random walk from ``i`` ends at ``k``.
+
+    Each step moves along an edge with probability proportional to its
+    weight: one join with the arcs and one sum.  ``min_prob`` drops tiny
+    probabilities to bound the state on large graphs (0 keeps all).
+    """
+    g = materialize(g)
+    s = strength(g)
+    step = arcs(g).join(s.withColumnRenamed("id", "u"), "u").select(
+        "u", "v", (F.col("w") / F.col("strength")).alias("t")
+    )
+    step = cut_lineage(step)
+    state = cut_lineage(g.vertices.select(F.col("id").alias("i"), F.col("id").alias("k"), F.lit(1.0).alias("p")))
+    for _ in range(steps):
+        moved = state.join(step.withColumnRenamed("u", "k"), "k").groupBy("i", F.col("v").alias("k")).agg(
+            F.sum(F.col("p") * F.col("t")).alias("p")
+        )
+        if min_prob > 0:
+            moved = moved.filter(F.col("p") >= min_prob)
+        state = cut_lineage(moved)
+    return state
+
+
+def walk_communities(g: Graph, steps: int = 4, min_prob: float = 0.0) -> tuple[DataFrame, float | None]:
+    """Communities by random-walk similarity, cut where modularity is highest.
+
+    Distances follow Pons and Latapy: ``r^2 = sum_k (P_C1k - P_C2k)^2 / d_k``
+    and merging costs ``r^2 * n1 * n2 / (n1 + n2)``.  Instead of one merge at a
+    time, each round merges every pair of adjacent communities that are each
+    other's cheapest partner (the globally cheapest pair always is), so the
+    number of rounds stays small; this can differ from strictly sequential
+    merging.  Returns ``(id, community)`` for the round of highest modularity
+    and that modularity.
+    """
+    g = materialize(g)
+    n_vertices = g.vertices.count()
+    d = strength(g).select(F.col("id").alias("k"), F.col("strength").cast("double").alias("d"))
+    walks = cut_lineage(walk_probabilities(g, steps, min_prob))
+    member = cut_lineage(g.vertices.select("id", F.col("id").alias("community")))
+    best_q, best = None, member
+    for _ in range(MAX_ROUNDS):
+        q = modularity(g, member).first()["modularity"]
+        if q is not None and (best_q is None or q > best_q + 1e-12):
+            best_q, best = q, member
+        sizes = member.groupBy("community").agg(F.count(F.lit(1)).alias("size"))
+        vec = cut_lineage(
+            walks.join(member.withColumnRenamed("id", "i"), "i")
+            .groupBy("community", "k").agg(F.sum("p").alias("p"))
+            .join(sizes, "community")
+            .select("community", "k", (F.col("p") / F.col("size")).alias("p"))
+        )
+        norm = vec.join(d, "k").groupBy("community").agg(F.sum(F.col("p") * F.col("p") / F.col("d")).alias("norm"))
+        ends = g.edges.join(member.withColumnRenamed("id", "src").withColumnRenamed("community", "c1"), "src").join(
+            member.withColumnRenamed("id", "dst").withColumnRenamed("community", "c2"), "dst"
+        )
+        pairs = ends.filter(F.col("c1") != F.col("c2")).select(
+            F.least("c1", "c2").alias("a"), F.greatest("c1", "c2").alias("b")
+        ).distinct()
+        pairs = cut_lineage(pairs)
+        if pairs.isEmpty():
+            break
+        va = vec.select(F.col("community").alias("a"), "k", F.col("p").alias("pa"))
+        vb = vec.select(F.col("community").alias("b"), "k", F.col("p").alias("pb"))
+        cross = (
+            pairs.join(va, "a").join(vb, ["b", "k"]).join(d, "k")
+            .groupBy("a", "b").agg(F.sum(F.col("pa") * F.col("pb") / F.col("d")).alias("x"))
+        )
+        na = norm.select(F.col("community").alias("a"), F.col("norm").alias("na"))
+        nb = norm.select(F.col("community").alias("b"), F.col("norm").alias("nb"))
+        sa = sizes.select(F.col("community").alias("a"), F.col("size").alias("sa"))
+        sb = sizes.select(F.col("community").alias("b"), F.col("size").alias("sb"))
+        cost = (
+            pairs.join(cross, ["a", "b"], "left").join(na, "a").join(nb, "b").join(sa, "a").join(sb, "b")
+            .select(
+                "a", "b",
+                (
+                    (F.col("na") + F.col("nb") - 2 * F.coalesce("x", F.lit(0.0)))
+                    * F.col("sa") * F.col("sb") / (F.col("sa") + F.col("sb")) / F.lit(float(n_vertices))
+                ).alias("cost"),
+            )
+        )
+        cost = cut_lineage(cost)
+        both = cost.select(F.col("a").alias("c"), F.col("b").alias("o"), "cost").unionByName(
+            cost.select(F.col("b").alias("c"), F.col("a").alias("o"), "cost")
+        )
+        choice = both.groupBy("c").agg(F.min_by("o", F.struct("cost", "o")).alias("o"))
+        mutual = choice.alias("x").join(
+            choice.alias("y"), (F.col("x.o") == F.col("y.c")) & (F.col("y.o") == F.col("x.c"))
+        ).select(F.col("x.c").alias("c"), F.least(F.col("x.c"), F.col("x.o")).alias("merged"))
+        member = cut_lineage(
+            member.join(mutual.withColumnRenamed("c", "community"), "community", "left").select(
+                "id", F.coalesce("merged", "community").alias("community")
+            )
+        )
+    return best, best_q

@@ -83,7 +83,7 @@ class ForestLearner(TreeLearner):
 
     name = "forest"
 
-    def __init__(self, id_col: str, label: str, n_trees: int = 100, max_depth: int = 20, seed: int = 0):
+    def __init__(self, id_col: str, label: str, n_trees: int = 100, max_depth: int = 16, seed: int = 0):
         super().__init__(id_col, label, 1, max_depth, seed)
         self.n_trees = n_trees
 

@@ -26,7 +26,7 @@ CP = 0.01
 MIN_SPLIT, MIN_LEAF = 20, 7
 TREE_DEPTH = 8
 FOREST_TREES = 100
-FOREST_DEPTH = 20
+FOREST_DEPTH = 16
 
 
 def data(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -287,6 +287,7 @@ def bank_oob_error(spark: SparkSession, data_dir: str, n_trees: int = FOREST_TRE
         model = trees.RandomForestClassifier(
             featuresCol="features", labelCol="label", numTrees=1, bootstrap=False,
             featureSubsetStrategy="sqrt", maxDepth=FOREST_DEPTH, seed=SEED + t, weightCol="_w",
+            cacheNodeIds=True, maxMemoryInMB=1024,
         ).fit(weighted.filter(F.col("_w") > 0))
         oob = weighted.filter(F.col("_w") == 0)
         return model.transform(oob).select(ID, F.col("prediction").alias("vote"))

@@ -414,3 +414,12 @@ ASSOCIATED_ENTITIES_SQL = f"""
 SELECT term, r FROM ({_ASSOCIATION_SQL.format(pruned=PRUNED_BOOK_COUNTS_SQL, probes=LEAD_CHARACTER_SQL, limit=0.5)})
 WHERE term IN (SELECT term FROM ({NAME_LEXICON_SQL}))
 """
+
+
+def entity_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Communities of the entity graph by random-walk similarity, with the partition's modularity."""
+    g = entity_graph(spark, data_dir)
+    membership, q = graph.walk_communities(g, steps=4)
+    return membership.select(
+        F.col("id").alias("term"), "community", F.lit(q).cast("double").alias("modularity")
+    )
