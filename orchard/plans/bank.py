@@ -174,7 +174,7 @@ def bank_stratified_folds(spark: SparkSession, data_dir: str, seed: int = 42) ->
     return stratified_folds(c, ID, LABEL, 10, seed).select(ID, LABEL, "fold")
 
 
-# Reference SQL (DuckDB, tables registered as views by name) stating what
+# Expected-result SQL (DuckDB, tables registered as views by name) stating what
 # the jobs above return, used by the tests.
 
 BANK_COLUMNS = [

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from orchard.functions.stopwords import ENGLISH_STOPWORDS
 from orchard.functions.text import clean_text
 from orchard.operators import frames, graph, terms
-from orchard.session import scratch_path
+from orchard.session import cut_lineage, scratch_path
 from orchard.sources import files
 
 SPARSE = 0.6
@@ -37,16 +37,17 @@ def book_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pruned_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of the kept terms, checkpointed: later steps join it several times."""
     b = books(spark, data_dir)
-    return terms.prune_sparse_terms(terms.term_counts(b.select("doc", "text")), b.select("doc"), SPARSE)
+    return cut_lineage(terms.prune_sparse_terms(terms.term_counts(b.select("doc", "text")), b.select("doc"), SPARSE))
 
 
 def lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
-    return terms.build_lexicon(name_lists(spark, data_dir).select("doc", "text"))
+    return cut_lineage(terms.build_lexicon(name_lists(spark, data_dir).select("doc", "text")))
 
 
 def entity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return terms.filter_by_lexicon(pruned_counts(spark, data_dir), lexicon(spark, data_dir))
+    return cut_lineage(terms.filter_by_lexicon(pruned_counts(spark, data_dir), lexicon(spark, data_dir)))
 
 
 def entity_graph(spark: SparkSession, data_dir: str) -> graph.Graph:
@@ -265,7 +266,7 @@ def entity_modularity(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.modularity(g, membership)
 
 
-# Reference SQL (DuckDB, tables registered as views by name) stating what
+# Expected-result SQL (DuckDB, tables registered as views by name) stating what
 # the jobs above return, used by the tests.
 
 STOPWORD_LIST_SQL = "[" + ", ".join("'" + w.replace("'", "''") + "'" for w in ENGLISH_STOPWORDS) + "]"

@@ -144,7 +144,7 @@ def load_key_value_table(
     return catalog.query_table(spark, name, ["key", "value"])
 
 
-# Reference SQL (DuckDB, tables registered as views by name) stating what
+# Expected-result SQL (DuckDB, tables registered as views by name) stating what
 # the jobs above return, used by the tests.
 
 SETOSA_FLOWERS_SQL = "SELECT * FROM flowers WHERE Species = 'setosa'"
