@@ -39,3 +39,8 @@ def small_dir(data_root):
 @pytest.fixture(scope="session")
 def mid_dir(data_root):
     return os.path.join(data_root, "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(data_root):
+    return os.path.join(data_root, "odd")

@@ -22,12 +22,13 @@ def _norm(v):
         return "<null>"
     if isinstance(v, bool):
         return str(v)
-    if isinstance(v, float):
+    if isinstance(v, (float, int)):
+        v = float(v)
         if math.isnan(v):
             return "nan"
-        return f"{round(v, 6):.6f}"
-    if isinstance(v, int):
-        return f"{float(v):.6f}"
+        if abs(v) < 1e-9:
+            return "0"
+        return f"{v:.9g}"
     return str(v)
 
 
@@ -36,7 +37,7 @@ def rows_of(columns, records):
 
 
 def compare(df, sql: str, data_dir: str):
-    """Assert equal row multisets (columns by name, floats to 6 places)."""
+    """Assert equal row multisets (columns by name, numbers to 9 significant digits)."""
     got = [r.asDict() for r in df.collect()]
     cols = df.columns
     con = duck(data_dir)
