@@ -10,6 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -35,6 +36,18 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` in the reliable checkpoint folder and cut its lineage."""
+    """Materialize ``df`` in the reliable checkpoint folder and cut its lineage.
+
+    The rows are persisted first so that writing the checkpoint reads them
+    back instead of recomputing the plan; the persisted copy is released once
+    the checkpoint files exist, since the result reads from those.  A table
+    the caller already persisted is left as it is.
+    """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    if df.storageLevel != StorageLevel.NONE:
+        return df.checkpoint(eager=True)
+    held = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return held.checkpoint(eager=True)
+    finally:
+        held.unpersist(blocking=False)
