@@ -14,7 +14,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orchard.operators import evaluation, frames, learners, models, trees
+from orchard.operators import evaluation, frames, kernels, learners, models, trees
 from orchard.operators.models import chi2_upper_tail, design_formula, feature_names
 from orchard.plans import bank
 from orchard.session import cut_lineage, scratch_path
@@ -454,6 +454,8 @@ def bank_svm_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
 
     With offset 0 the model depends on ``cost * gamma^3`` only, so each
     distinct product is fitted once per fold on the gamma = 1 feature map.
+    Each fold is mapped once and shared by all its fits, and all of a
+    fold's models score its held-out rows in one pass.
     """
     df = hash_folds(data(spark, data_dir))
     base = learners.SvmLearner(ID, LABEL, predictors(df), "polynomial", 1.0, 1.0, 3, seed=SEED)
@@ -462,20 +464,23 @@ def bank_svm_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     folds = sorted(r[0] for r in prepared.select("fold").distinct().collect())
     labels = prepared.select(ID, "label")
 
-    def one(task):
-        product, f = task
-        learner = learners.SvmLearner(ID, LABEL, predictors(df), "polynomial", 1.0, product, 3, seed=SEED)
-        svm = learner.fit_margins(prepared.filter(F.col("fold") != f))
-        m = svm.margins(prepared.filter(F.col("fold") == f), ID)
-        wrong = m.agg(F.sum(((F.col("margin") > 0).cast("double") != F.col("label")).cast("long"))).first()[0]
-        return product, f, int(wrong or 0)
-
-    with ThreadPoolExecutor(max_workers=8) as pool:
-        results = list(pool.map(one, [(p, f) for p in products for f in folds]))
+    def one(f):
+        svms = kernels.fit_kernel_svm_costs(
+            prepared.filter(F.col("fold") != f), "polynomial", 1.0, products, 3, seed=SEED, parallel=4
+        )
+        m = kernels.margins_of_models(svms, prepared.filter(F.col("fold") == f), ID)
+        wrong = m.groupBy("model").agg(
+            F.sum(((F.col("margin") > 0).cast("double") != F.col("label")).cast("long")).alias("wrong")
+        ).collect()
+        return {products[r["model"]]: int(r["wrong"] or 0) for r in wrong}
+
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        per_fold = list(pool.map(one, folds))
     n = labels.count()
-    err = {}
-    for product, _, wrong in results:
-        err[product] = err.get(product, 0) + wrong
+    err = {product: 0 for product in products}
+    for counts in per_fold:
+        for product, wrong in counts.items():
+            err[product] += wrong
     rows = [(g, c, err[c * g**3] / n) for g in GRID for c in GRID]
     best = min(rows, key=lambda r: (r[2], r[0], r[1]))
     out = [(g, c, e, (g, c) == (best[0], best[1])) for g, c, e in rows]

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from orchard.operators import cleaning, clustering, learners, models, trees
+from orchard.operators import cleaning, clustering, kernels, learners, models, trees
 
 
 def _logit_rows(n=400, seed=1):
@@ -93,6 +93,24 @@ def test_polynomial_svm_learns_nonlinear_boundary(spark):
     assert acc > 0.9
 
 
+def test_shared_map_svm_fits_match_single_fits(spark):
+    rng = np.random.default_rng(9)
+    x = rng.normal(size=(300, 3))
+    y = (x[:, 0] * x[:, 1] + 0.3 * x[:, 2] > 0).astype(int)
+    df = spark.createDataFrame([(i, *map(float, r), int(t)) for i, (r, t) in enumerate(zip(x, y))],
+                               "id long, a double, b double, c double, y int")
+    learner = learners.SvmLearner("id", "y", ["a", "b", "c"], "polynomial", gamma=1.0, cost=1.0, degree=3)
+    prepared = learner.prepare(df).cache()
+    costs = [0.125, 4.0]
+    shared = kernels.fit_kernel_svm_costs(prepared, "polynomial", 1.0, costs, 3, parallel=2)
+    together = {(r["id"], r["model"]): r["margin"] for r in kernels.margins_of_models(shared, prepared, "id").collect()}
+    for i, cost in enumerate(costs):
+        single = kernels.fit_kernel_svm(prepared, "polynomial", 1.0, cost, 3)
+        np.testing.assert_allclose(shared[i].svm.coefficients.toArray(), single.svm.coefficients.toArray(), rtol=1e-9, atol=1e-12)
+        for r in single.margins(prepared, "id").collect():
+            assert together[(r["id"], i)] == pytest.approx(r["margin"], rel=1e-9, abs=1e-12)
+
+
 def test_knn_imputation_small_table(spark):
     rows = [
         (1, 1.0, "x", None), (2, 1.1, "x", "A"), (3, 1.2, "x", "A"), (4, 5.0, "y", "B"),
