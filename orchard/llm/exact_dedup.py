@@ -99,7 +99,12 @@ def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The documents without exact copies, with the given columns."""
+    """The documents without exact copies, with the given columns.
+
+    Rows that repeat both id and text count as copies.  Rows without an id
+    stay, once per text.
+    """
     found = deduplicate(docs, new_index(docs.sparkSession, docs.schema["doc_id"].dataType.simpleString()))
-    gone = found.filter(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(*columns)
+    gone = found.filter(~F.col("kept")).select("doc_id", F.col("digest").alias("_digest"))
+    marked = docs.select(*columns, text_digest(F.col("text")).alias("_digest"))
+    return marked.join(gone, ["doc_id", "_digest"], "left_anti").dropDuplicates(["doc_id", "_digest"]).select(*columns)

@@ -132,7 +132,13 @@ def assess(
     or more are kept.  Null texts have no words and fail.  Repeated rows get
     equal results, an empty table gives none.
     """
-    ratios = docs.sparkSession.sparkContext.broadcast(likelihood_ratios(docs, trusted_ids, id_col, text_col))
+    return judge(docs.select(id_col, text_col), likelihood_ratios(docs, trusted_ids, id_col, text_col), min_score)
+
+
+def judge(rows: DataFrame, log_ratios: np.ndarray, min_score: float) -> DataFrame:
+    """``assess`` with known log ratios, over a key column of any type and a text column."""
+    id_col, _ = rows.columns
+    ratios = rows.sparkSession.sparkContext.broadcast(log_ratios)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -148,11 +154,13 @@ def assess(
                 [id_col, *COUNTS, "score"],
             )
 
-    id_type = docs.schema[id_col].dataType.simpleString()
-    schema = f"`{id_col}` {id_type}, {', '.join(f'{c} bigint' for c in COUNTS)}, score double"
+    schema = rows.select(id_col).schema
+    for name in COUNTS:
+        schema = schema.add(name, "bigint")
+    schema = schema.add("score", "double")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     return (
-        docs.select(id_col, text_col).mapInArrow(scan, schema)
+        rows.mapInArrow(scan, schema)
         .withColumn("base_failed", failed)
         .withColumn("kept", ~F.col("base_failed") & (F.round("score", 9) >= min_score))
         .select(id_col, *COUNTS, "base_failed", "kept", "score")
@@ -172,9 +180,13 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_poor(docs: DataFrame, labels: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The documents that pass the quality rules, with the given columns."""
-    poor = assess(docs, trusted_documents(labels)).filter("not kept").select("doc_id").distinct()
-    return docs.join(poor, "doc_id", "left_anti").select(*columns)
+    """The documents that pass the quality rules, with the given columns.
+
+    Rows carry their columns through the scan, so no join has to find them again.
+    """
+    ratios = likelihood_ratios(docs, trusted_documents(labels))
+    rows = docs.select(F.struct(*columns).alias("row"), "text")
+    return judge(rows, ratios, MIN_SCORE).filter("kept").select("row.*")
 
 
 ship_by_value(__name__)
