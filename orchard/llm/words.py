@@ -72,8 +72,9 @@ def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[Texts]:
         row = stop
 
 
-def find_words(texts: Texts) -> Words:
-    inside = ~WHITE[texts.data]
+def find_words(texts: Texts, separators: np.ndarray = WHITE) -> Words:
+    """Runs of bytes for which ``separators`` is false, within their texts."""
+    inside = ~separators[texts.data]
     n = len(inside)
     starts, ends = inside.copy(), inside.copy()
     starts[1:] &= ~inside[:-1]
