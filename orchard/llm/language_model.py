@@ -26,7 +26,8 @@ from orchard.llm.words import LOWER, Texts, find_words, mix, span_hashes, text_s
 from orchard.session import cut_lineage
 
 END = np.uint64(0x5851F42D4C957F2D)
-SEGMENT_TEXT_BYTES = 16 << 20
+SEGMENT_TEXT_BYTES = 8 << 20
+FILL_GRAMS = 1 << 18
 LEVEL_RATIO = 1.5
 MAX_LEVEL = 80
 FIRST_PROBES = 8
@@ -62,10 +63,12 @@ def count_level(counts: np.ndarray) -> np.ndarray:
     return np.minimum(1 + np.rint(np.log(np.maximum(counts, 1)) / np.log(LEVEL_RATIO)), MAX_LEVEL).astype(np.int64)
 
 
-def _probes(grams: np.ndarray, level: int) -> list[np.ndarray]:
+def _probes(grams: np.ndarray, level: int) -> Iterator[np.ndarray]:
     step = mix(grams + np.uint64(level * int(_PAIR) % (1 << 64)))
-    n = FIRST_PROBES if level == 1 else NEXT_PROBES
-    return [(step + np.uint64(k) * (mix(step) | np.uint64(1))) >> np.uint64(32) for k in range(n)]
+    stride = mix(step) | np.uint64(1)
+    for _ in range(FIRST_PROBES if level == 1 else NEXT_PROBES):
+        yield step >> np.uint64(32)
+        step = step + stride
 
 
 def fill_segment(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -74,9 +77,12 @@ def fill_segment(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
     n_probes = len(grams) * FIRST_PROBES + int((levels - 1).sum()) * NEXT_PROBES
     size = int(n_probes * BITS_PER_PROBE) + 64
     bits = np.zeros(-(-size // 8) * 8, bool)
-    for level in range(1, int(levels.max(initial=0)) + 1):
-        for probe in _probes(grams[levels >= level], level):
-            bits[(probe * np.uint64(len(bits))) >> np.uint64(32)] = True
+    # A few grams at a time, so that the probes need little memory.
+    for k in range(0, len(grams), FILL_GRAMS):
+        some, heights = grams[k : k + FILL_GRAMS], levels[k : k + FILL_GRAMS]
+        for level in range(1, int(heights.max()) + 1):
+            for probe in _probes(some[heights >= level], level):
+                bits[(probe * np.uint64(len(bits))) >> np.uint64(32)] = True
     return np.packbits(bits, bitorder="little")
 
 

@@ -156,7 +156,7 @@ def judge(rows: DataFrame, log_ratios: np.ndarray, min_score: float) -> DataFram
 
     schema = rows.select(id_col).schema
     for name in COUNTS:
-        schema = schema.add(name, "bigint")
+        schema = schema.add(name, "long")
     schema = schema.add("score", "double")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     return (
