@@ -56,24 +56,35 @@ class GlmLearner:
 
 
 class TreeLearner:
-    """Gini classification tree; leaves keep at least ``min_leaf`` rows."""
+    """Gini classification tree on ``predictors``, pruned at complexity ``cp``.
+
+    Leaves keep at least ``min_leaf`` rows and nodes under ``min_split`` rows stay whole.
+    """
 
     name = "tree"
 
-    def __init__(self, id_col: str, label: str, min_leaf: int = 7, max_depth: int = 6, seed: int = 0):
-        self.id_col, self.label = id_col, label
+    def __init__(
+        self, id_col: str, label: str, predictors: Sequence[str], min_leaf: int = 7,
+        max_depth: int = trees.MAX_DEPTH, seed: int = 0, cp: float = 0.01, min_split: int = 20,
+    ):
+        self.id_col, self.label, self.predictors = id_col, label, list(predictors)
         self.min_leaf, self.max_depth, self.seed = min_leaf, max_depth, seed
+        self.cp, self.min_split = cp, min_split
 
     def prepare(self, df: DataFrame) -> DataFrame:
-        pipe, _ = trees.tree_features(df, self.label, [self.id_col])
+        pipe, _ = trees.tree_features(df.select(self.label, *self.predictors), self.label)
         return trees.with_label(pipe.transform(df), self.label)
 
     def fit(self, train: DataFrame) -> Scorer:
         model = trees.fit_tree(train, self.min_leaf, self.max_depth, self.seed)
+        nodes = trees.tree_nodes(model)
+        kept = trees.select_subtree(nodes, self.cp, self.min_split)
+        table = trees.leaf_class_table(nodes, kept["leaf_of"], train.sparkSession)
         id_col = self.id_col
 
         def score(df: DataFrame) -> DataFrame:
-            return model.transform(df).select(id_col, vector_to_array("probability")[1].alias("prob"))
+            leaves = model.transform(df).select(id_col, F.col("leaf").cast("int").alias("leaf"))
+            return leaves.join(F.broadcast(table), "leaf").select(id_col, "prob")
 
         return score
 
@@ -83,8 +94,11 @@ class ForestLearner(TreeLearner):
 
     name = "forest"
 
-    def __init__(self, id_col: str, label: str, n_trees: int = 100, max_depth: int = 16, seed: int = 0):
-        super().__init__(id_col, label, 1, max_depth, seed)
+    def __init__(
+        self, id_col: str, label: str, predictors: Sequence[str], n_trees: int = 100,
+        max_depth: int = trees.MAX_DEPTH, seed: int = 0,
+    ):
+        super().__init__(id_col, label, predictors, 1, max_depth, seed)
         self.n_trees = n_trees
 
     def fit(self, train: DataFrame) -> Scorer:
@@ -102,8 +116,11 @@ class BoostLearner(TreeLearner):
 
     name = "boosting"
 
-    def __init__(self, id_col: str, label: str, rounds: int = 20, max_depth: int = 5, min_leaf: int = 7, seed: int = 0):
-        super().__init__(id_col, label, min_leaf, max_depth, seed)
+    def __init__(
+        self, id_col: str, label: str, predictors: Sequence[str], rounds: int = 20, max_depth: int = 5,
+        min_leaf: int = 7, seed: int = 0,
+    ):
+        super().__init__(id_col, label, predictors, min_leaf, max_depth, seed)
         self.rounds = rounds
 
     def fit(self, train: DataFrame) -> Scorer:

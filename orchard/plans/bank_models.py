@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from orchard.operators import evaluation, frames, kernels, learners, models, trees
 from orchard.operators.models import chi2_upper_tail, design_formula, feature_names
+from orchard.operators.subset_fits import SubsetFits
 from orchard.plans import bank
 from orchard.session import cut_lineage, scratch_path
 from orchard.sources import files
@@ -24,9 +25,9 @@ ID, LABEL = bank.ID, bank.LABEL
 SEED = 42
 CP = 0.01
 MIN_SPLIT, MIN_LEAF = 20, 7
-TREE_DEPTH = 8
+TREE_DEPTH = trees.MAX_DEPTH
 FOREST_TREES = 100
-FOREST_DEPTH = 16
+FOREST_DEPTH = trees.MAX_DEPTH
 
 
 def data(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +35,8 @@ def data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predictors(df: DataFrame) -> list[str]:
-    return [c for c in df.columns if c not in (ID, LABEL)]
+    """Every column but the key, the label and a fold number added for validation."""
+    return [c for c in df.columns if c not in (ID, LABEL, "fold")]
 
 
 def formula(df: DataFrame, chosen: list[str] | None = None) -> str:
@@ -93,26 +95,28 @@ def bank_likelihood_ratio_test(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def backward_aic(df: DataFrame, parallel: int = 8) -> tuple[list[tuple], list[str]]:
-    """Backward selection by AIC; returns the steps and the kept predictors."""
-    df = df.cache()
+def backward_aic(df: DataFrame) -> tuple[list[tuple], list[str]]:
+    """Backward selection by AIC down to the intercept; returns the steps and the kept predictors.
+
+    The design is encoded once, and all candidates of a step are fitted in the
+    same passes over it, each from the current model's coefficients.
+    """
     current = predictors(df)
-    aic = models.logistic_regression(df, formula(df, current)).aic
+    design = design_formula(formula(df, current), df).fit(df).transform(df)
+    names = [_predictor_of(n, df) for n in feature_names(design)]
+    fits = SubsetFits(design)
+    columns = lambda chosen: [i for i, n in enumerate(names) if n in chosen]
+    (aic, beta), = fits.fit([columns(current)])
     steps = [(0, None, aic, len(current))]
-
-    def aic_without(p):
-        rest = [c for c in current if c != p]
-        return p, models.logistic_regression(df, formula(df, rest)).aic
-
     while current:
-        with ThreadPoolExecutor(max_workers=parallel) as pool:
-            trials = list(pool.map(aic_without, current))
-        best, best_aic = min(trials, key=lambda t: (t[1], t[0]))
-        if best_aic >= aic:
+        rests = [[c for c in current if c != p] for p in current]
+        trials = fits.fit([columns(rest) for rest in rests], beta)
+        best = min(range(len(current)), key=lambda i: (trials[i][0], current[i]))
+        if trials[best][0] >= aic:
             break
-        current = [c for c in current if c != best]
-        aic = best_aic
-        steps.append((len(steps), best, aic, len(current)))
+        aic, beta = trials[best]
+        steps.append((len(steps), current[best], aic, len(current) - 1))
+        current = rests[best]
     return steps, current
 
 
@@ -133,7 +137,7 @@ def bank_significant_refit(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- classification tree -------------------------------------------------
 
 def _tree(df: DataFrame):
-    learner = learners.TreeLearner(ID, LABEL, MIN_LEAF, TREE_DEPTH, SEED)
+    learner = learners.TreeLearner(ID, LABEL, predictors(df), MIN_LEAF, TREE_DEPTH, SEED)
     _, names = trees.tree_features(df, LABEL, [ID])
     prepared = learner.prepare(df).cache()
     return prepared, names
@@ -196,7 +200,7 @@ def _mod_split(prepared):
 
 def _forest_parts(spark, data_dir):
     df = data(spark, data_dir)
-    learner = learners.ForestLearner(ID, LABEL, FOREST_TREES, FOREST_DEPTH, SEED)
+    learner = learners.ForestLearner(ID, LABEL, predictors(df), FOREST_TREES, FOREST_DEPTH, SEED)
     prepared = learner.prepare(df).cache()
     _, names = trees.tree_features(df, LABEL, [ID])
     return prepared, names
@@ -335,7 +339,7 @@ def bank_forest_proximity(spark: SparkSession, data_dir: str, n_probes: int = 10
 def bank_adaboost(spark: SparkSession, data_dir: str) -> DataFrame:
     """AdaBoost of 20 trees fitted on matricul mod 10 != 0, weighted vote on the rest."""
     df = data(spark, data_dir)
-    learner = learners.BoostLearner(ID, LABEL, rounds=20, seed=SEED)
+    learner = learners.BoostLearner(ID, LABEL, predictors(df), rounds=20, seed=SEED)
     prepared = learner.prepare(df).cache()
     train, test = _mod_split(prepared)
     scored = learner.fit(train)(test)
@@ -399,8 +403,8 @@ def bank_cv_error(spark: SparkSession, data_dir: str) -> DataFrame:
     df = hash_folds(data(spark, data_dir))
     out = []
     for learner in (
-        learners.TreeLearner(ID, LABEL, MIN_LEAF, TREE_DEPTH, SEED),
-        learners.ForestLearner(ID, LABEL, FOREST_TREES, FOREST_DEPTH, SEED),
+        learners.TreeLearner(ID, LABEL, predictors(df), MIN_LEAF, TREE_DEPTH, SEED),
+        learners.ForestLearner(ID, LABEL, predictors(df), FOREST_TREES, FOREST_DEPTH, SEED),
     ):
         prepared = learner.prepare(df).cache()
         oof = learners.cross_validate(prepared, learner, "fold", ID)
@@ -418,7 +422,7 @@ def bank_forest_size_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     trees is its first ``m`` trees, each an independent bootstrap tree.
     """
     df = hash_folds(data(spark, data_dir))
-    learner = learners.ForestLearner(ID, LABEL, max(FOREST_SIZES), FOREST_DEPTH, SEED)
+    learner = learners.ForestLearner(ID, LABEL, predictors(df), max(FOREST_SIZES), FOREST_DEPTH, SEED)
     prepared = learner.prepare(df).cache()
     folds = sorted(r[0] for r in prepared.select("fold").distinct().collect())
 
@@ -491,9 +495,9 @@ def five_learners(df: DataFrame, logistic_predictors: list[str] | None = None):
     preds = predictors(df)
     return [
         learners.GlmLearner(ID, LABEL, logistic_predictors if logistic_predictors is not None else preds),
-        learners.TreeLearner(ID, LABEL, MIN_LEAF, TREE_DEPTH, SEED),
-        learners.ForestLearner(ID, LABEL, FOREST_TREES, FOREST_DEPTH, SEED),
-        learners.BoostLearner(ID, LABEL, 20, seed=SEED),
+        learners.TreeLearner(ID, LABEL, predictors(df), MIN_LEAF, TREE_DEPTH, SEED),
+        learners.ForestLearner(ID, LABEL, predictors(df), FOREST_TREES, FOREST_DEPTH, SEED),
+        learners.BoostLearner(ID, LABEL, predictors(df), 20, seed=SEED),
         learners.SvmLearner(ID, LABEL, preds, "polynomial", 0.25, 1.0, 3, calibration_folds=3, seed=SEED),
     ]
 

@@ -140,3 +140,45 @@ def test_gap_statistic_finds_planted_clusters(spark):
     gaps = clustering.gap_statistic(df, ["x", "y"], "pid", k_max=5, copies=3, seed=1).cache()
     assert all(r["s"] >= 0 for r in gaps.collect())
     assert clustering.choose_k(gaps).first()[0] == 3
+
+
+@pytest.fixture(scope="module")
+def card_rows(spark):
+    """Made-up customers whose label depends on one number and one category."""
+    rows = [(i, i % 2 if i % 9 else 1 - i % 2, float(i % 2) + (i * 7 % 11) / 6.0, (i * 13 % 17) / 3.0, "abc"[i * 5 % 3], i % 4) for i in range(240)]
+    return spark.createDataFrame(rows, "matricul long, cartevpr int, near double, noise double, kind string, fold int").cache()
+
+
+def test_fold_is_never_a_predictor(card_rows):
+    from orchard.plans import bank_models
+
+    for learner in bank_models.five_learners(card_rows):
+        assert learner.predictors == ["near", "noise", "kind"]
+
+
+def test_backward_aic_equals_single_fits_down_to_the_intercept(spark, card_rows):
+    import math
+
+    from orchard.operators import models
+    from orchard.plans import bank_models
+
+    steps, kept = bank_models.backward_aic(card_rows)
+    assert kept == ["near"] and [s[3] for s in steps] == [3, 2, 1]
+    assert math.isclose(steps[0][2], models.logistic_regression(card_rows, "cartevpr ~ near + noise + kind").aic, rel_tol=1e-7)
+    assert math.isclose(steps[-1][2], models.logistic_regression(card_rows, "cartevpr ~ near").aic, rel_tol=1e-7)
+    even = card_rows.select("matricul", (card_rows.matricul % 2).cast("int").alias("cartevpr"), "noise")
+    even = even.unionByName(even.withColumn("cartevpr", 1 - even.cartevpr))
+    assert bank_models.backward_aic(even)[1] == []
+
+
+def test_validated_tree_is_the_pruned_tree(card_rows):
+    from orchard.operators import learners, trees
+
+    learner = learners.TreeLearner("matricul", "cartevpr", ["near", "noise", "kind"])
+    prepared = learner.prepare(card_rows).cache()
+    model = trees.fit_tree(prepared, 7, trees.MAX_DEPTH, 0)
+    nodes = trees.tree_nodes(model)
+    kept = trees.select_subtree(nodes, 0.01, 20)
+    want = {leaf: sum(nodes[top].counts[1:]) / sum(nodes[top].counts) for leaf, top in kept["leaf_of"].items()}
+    leaves = {r["matricul"]: want[int(r["leaf"])] for r in model.transform(prepared).collect()}
+    assert {r["matricul"]: r["prob"] for r in learner.fit(prepared)(prepared).collect()} == leaves
