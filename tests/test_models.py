@@ -41,7 +41,7 @@ def _tree_rows(spark, n=600, seed=2):
         [(i, float(p), float(q), "u" if p > 0.2 else "v", int(t)) for i, (p, q, t) in enumerate(zip(a, b, y))],
         "id long, a double, b double, c string, y int",
     )
-    learner = learners.TreeLearner("id", "y", 7, 6, 0)
+    learner = learners.TreeLearner("id", "y", ["a", "b", "c"], 7, 6, 0)
     return learner.prepare(df).cache()
 
 
