@@ -105,8 +105,9 @@ def mix_sources(
     sources = sources.withColumn("_tie", F.xxhash64(F.lit(seed), "source"))
     quotas = cut_lineage(apportion(sources, "target", "blocks", [], "quota").drop("blocks", "_tie"))
 
+    # Sources and shards may be many, so Spark broadcasts them only if they turn out small.
     same_source = docs["source"].eqNullSafe(quotas["source"])
-    placed = docs.join(F.broadcast(quotas), same_source).drop(quotas["source"])
+    placed = docs.join(quotas, same_source).drop(quotas["source"])
     placed = placed.withColumn("shard", F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.col("n_shards")))
     placed = placed.withColumn("place", F.xxhash64(F.lit(seed + 1), "doc_id"))
     key = ["source", "shard"]
@@ -121,7 +122,7 @@ def mix_sources(
     ))
     order = Window.partitionBy(*key).orderBy("place", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
     laid = placed.withColumn("end", F.sum("size").over(order)).withColumn("begin", F.col("end") - F.col("size"))
-    laid = laid.join(F.broadcast(parts), F.col("source").eqNullSafe(F.col("of")) & (F.col("shard") == F.col("in")))
+    laid = laid.join(parts, F.col("source").eqNullSafe(F.col("of")) & (F.col("shard") == F.col("in")))
 
     rest = F.when(F.col("held") > 0, F.col("given") % F.col("held")).otherwise(0)
 
