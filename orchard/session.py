@@ -1,8 +1,8 @@
 """Session helpers: the shared scratch folder and lineage cuts.
 
 Intermediate tables go under the cluster's checkpoint folder
-(``spark.checkpoint.dir``), which every executor can reach.  A fallback
-folder is created only when the session has none, as in single-machine use.
+(``spark.checkpoint.dir``), which every executor can reach.  A session on a
+single machine gets a temporary folder if it has none.
 """
 
 from __future__ import annotations
@@ -24,6 +24,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         "spark.checkpoint.dir", None
     )
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="orchard-checkpoint-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
