@@ -24,7 +24,7 @@ RARE_CSP = {"Pagri": "Pinc"}
 LABEL = "cartevpr"
 ID = "matricul"
 
-_written: dict[tuple[int, str, str], str] = {}
+_written: dict[tuple[int, str, str, str], str] = {}
 
 
 def raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +42,10 @@ def nulled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _memo(spark: SparkSession, data_dir: str, name: str, build) -> DataFrame:
-    key = (id(spark), data_dir, name)
+    # A rewritten source has other files, so its results are made anew.
+    source = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{data_dir.rstrip('/')}/bank_customers.parquet")
+    state = source.agg(F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()[0]
+    key = (id(spark), data_dir, name, str(state))
     path = _written.get(key)
     if path is None:
         path = scratch_path(spark, name)
@@ -162,7 +165,7 @@ def bank_position_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bank_fold_split(spark: SparkSession, data_dir: str, fold: int = 3) -> DataFrame:
     """Train/test roles for one fold of ``matricul mod 10``."""
-    df = cleaned(spark, data_dir).select(ID, F.pmod(F.col(ID), F.lit(10)).cast("int").alias("fold"))
+    df = customers(spark, data_dir).select(ID, F.pmod(F.col(ID), F.lit(10)).cast("int").alias("fold"))
     return frames.fold_split(df, fold).select(ID, "fold", "role")
 
 

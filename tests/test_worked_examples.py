@@ -159,3 +159,15 @@ def test_walk_communities_two_bridged_cliques(spark):
         groups.setdefault(r["community"], set()).add(r["id"])
     assert sorted(map(sorted, groups.values())) == [sorted(left), sorted(right)]
     assert q == pytest.approx(graph.modularity(g, member).first()["modularity"])
+
+
+def test_rewritten_customers_are_cleaned_again(spark, small_dir, tmp_path):
+    from orchard.plans import bank
+
+    raw = spark.read.parquet(f"{small_dir}/bank_customers.parquet")
+    few = raw.filter("matricul % 3 = 0").dropDuplicates(["matricul"])
+    path = f"{tmp_path}/bank_customers.parquet"
+    few.write.parquet(path)
+    before = bank.imputed(spark, str(tmp_path)).count()
+    raw.filter("matricul % 3 = 1").dropDuplicates(["matricul"]).write.mode("append").parquet(path)
+    assert before == few.count() < bank.imputed(spark, str(tmp_path)).count()
