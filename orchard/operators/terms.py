@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orchard.functions.text import BOOK_STEPS, clean_text, tokens
@@ -94,6 +94,46 @@ def terms_of_document(counts: DataFrame, doc: str) -> DataFrame:
     return counts.filter((F.col("doc") == doc) & (F.col("n") > 0)).select("term").distinct()
 
 
+def distinctive_terms(counts: DataFrame, docs: DataFrame, top: int) -> DataFrame:
+    """The ``top`` terms per document by ``n * ln(N / df)``, ranked from 1.
+
+    Scores are rounded to six places and ties go to the smaller term.  Terms
+    that every document holds are left out.
+    """
+    n_docs = docs.count()
+    rare = document_frequency(counts).filter(F.col("df") < n_docs)
+    scored = counts.join(rare, "term").withColumn("score", F.round(F.col("n") * F.log(F.lit(float(n_docs)) / F.col("df")), 6))
+    order = Window.partitionBy("doc").orderBy(F.desc("score"), "term")
+    ranked = scored.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= top)
+    return ranked.select("doc", "rank", "term", "n", "df", "score")
+
+
+def _pairs(names: Column) -> Column:
+    """All pairs of an array of distinct names, the smaller one first."""
+    names = F.array_sort(names)
+    return F.flatten(F.transform(names, lambda a, i: F.transform(
+        F.slice(names, i + 2, F.size(names)), lambda b: F.struct(a.alias("src"), b.alias("dst"))
+    )))
+
+
+def scene_pairs(texts: DataFrame, name_docs: DataFrame, key: str) -> DataFrame:
+    """Pairs of names that share a paragraph of their text, with the number of such paragraphs.
+
+    ``texts`` has ``key, doc, text`` and ``name_docs`` the names of each text
+    under the same ``key``, a line for each person.  Paragraphs end at blank
+    lines.  Names on one line belong to one person and form no pair.
+    Returns ``(key, doc, src, dst, n_paragraphs)``.
+    """
+    people = name_docs.select(key, F.explode(F.split("text", "\n")).alias("line")).select(
+        key, F.array_distinct(tokens(clean_text("line", LEXICON_STEPS))).alias("person")
+    )
+    names = people.groupBy(key).agg(F.array_distinct(F.flatten(F.collect_set("person"))).alias("names"))
+    paragraphs = texts.join(names, key).select(key, "doc", "names", F.explode(F.split("text", r"\n\s*\n")).alias("paragraph"))
+    met = paragraphs.select(key, "doc", F.array_intersect(tokens(clean_text("paragraph")), "names").alias("met"))
+    pairs = met.select(key, "doc", F.inline(_pairs(F.col("met")))).groupBy(key, "doc", "src", "dst").agg(F.count(F.lit(1)).alias("n_paragraphs"))
+    return pairs.join(people.select(key, F.inline(_pairs(F.col("person")))), [key, "src", "dst"], "left_anti")
+
+
 def term_totals(counts: DataFrame) -> DataFrame:
     """Per term: total count, sum of squared counts and document frequency."""
     return counts.groupBy("term").agg(

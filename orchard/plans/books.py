@@ -127,6 +127,19 @@ def book_terms_of_document(spark: SparkSession, data_dir: str) -> DataFrame:
     return terms.terms_of_document(counts, docs[0])
 
 
+def book_distinctive_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty terms of each book that are frequent in it and rare in the others."""
+    return terms.distinctive_terms(cut_lineage(book_counts(spark, data_dir)), books(spark, data_dir).select("doc"), 20)
+
+
+def book_scene_network(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Characters of each book who are named in the same paragraph, with the number of such paragraphs."""
+    texts = books(spark, data_dir).select("doc_id", "doc", "text")
+    return terms.scene_pairs(texts, name_lists(spark, data_dir).select("doc_id", "text"), "doc_id").select(
+        "doc", "src", "dst", "n_paragraphs"
+    )
+
+
 def book_matrix_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """First five books by name against the first five kept terms, zeros filled in."""
     counts = pruned_counts(spark, data_dir)
@@ -417,6 +430,15 @@ WHERE term IN (SELECT term FROM ({NAME_LEXICON_SQL}))
 """
 
 
+DISTINCTIVE_TERMS_SQL = f"""
+WITH c AS ({BOOK_TERM_COUNTS_SQL}), f AS (SELECT term, count(*) AS df FROM c GROUP BY term),
+s AS (SELECT doc, term, n, df, round(n * ln((SELECT count(*) FROM books) / df), 6) AS score
+      FROM c JOIN f USING (term) WHERE df < (SELECT count(*) FROM books))
+SELECT doc, row_number() OVER (PARTITION BY doc ORDER BY score DESC, term) AS rank, term, n, df, score
+FROM s QUALIFY rank <= 20
+"""
+
+
 def entity_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Communities of the entity graph by random-walk similarity, with the partition's modularity."""
     g = entity_graph(spark, data_dir)
