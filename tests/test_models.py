@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orchard.operators import cleaning, clustering, kernels, learners, models, trees
+from orchard.plans import measurements
 
 
 def _logit_rows(n=400, seed=1):
@@ -142,6 +143,10 @@ def test_gap_statistic_finds_planted_clusters(spark):
     assert clustering.choose_k(gaps).first()[0] == 3
 
 
+def test_cluster_count_of_unequal_groups(spark, small_dir):
+    assert measurements.measurement_cluster_count(spark, small_dir).first()[0] == 4
+
+
 @pytest.fixture(scope="module")
 def card_rows(spark):
     """Made-up customers whose label depends on one number and one category."""
