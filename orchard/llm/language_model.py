@@ -6,7 +6,9 @@ by probing for one level after another until one is missing.  The probability of
 a word given the one before is its pair count, smoothed by its own probability.
 
 The corpus is counted in segments by hash.  One task makes the part of the filter
-that belongs to a segment; the parts are then broadcast.  Exact word counts,
+that belongs to a segment; the parts are then broadcast.  Pairs that need more
+room than one broadcast may take are looked up in several rounds, each with its
+own share of the segments.  Exact word counts,
 which a plain unigram score needs, stay in the segments: only frequent words are
 broadcast, and the others of each text are looked up by a shuffle.
 """
@@ -14,10 +16,11 @@ broadcast, and the others of each text are looked up by a shuffle.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -126,12 +129,11 @@ def _by_segment(keys: np.ndarray, n_segments: int) -> tuple[np.ndarray, np.ndarr
     return order, np.searchsorted(segment[order], np.arange(n_segments + 1, dtype=np.uint64))
 
 
-def count_corpus(texts: DataFrame, n_segments: int, min_pair_count: int = 1) -> DataFrame:
+def count_corpus(texts: DataFrame, n_segments: int) -> DataFrame:
     """Counts of a one-column table of texts, a row per segment.
 
     Each row holds the segment's ``words`` (64-bit hashes, in order) with exact
-    ``counts``, and its part of the ``filter`` over single words and pairs.
-    Pairs seen under ``min_pair_count`` times are left out of the filter.
+    ``counts``, and its parts of the ``word_filter`` and the ``pair_filter``.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -153,15 +155,63 @@ def count_corpus(texts: DataFrame, n_segments: int, min_pair_count: int = 1) ->
         columns = {name: [np.frombuffer(v, t) for v in table[name].to_pylist()] for name, t in (("w", "<u8"), ("nw", "<u4"), ("low", "<u4"), ("high", "<u2"), ("np", "<u4"))}
         words, counts = _merged(columns["w"], columns["nw"])
         pairs, n_pairs = _merged([low | high.astype(np.uint64) << np.uint64(32) for low, high in zip(columns["low"], columns["high"])], columns["np"])
-        often = n_pairs >= min_pair_count
-        bits = fill_segment(np.concatenate([words, pairs[often]]), np.concatenate([counts, n_pairs[often]]))
         return pa.table({
             "segment": pa.array([table["segment"][0].as_py()], pa.int32()), "words": [_blob(words, "<u8")], "counts": [_blob(counts, "<u8")],
-            "filter": [bits.tobytes()], "n_tokens": [int(counts.sum())], "n_distinct": [len(words)],
+            "word_filter": [fill_segment(words, counts).tobytes()], "pair_filter": [fill_segment(pairs, n_pairs).tobytes()],
+            "n_tokens": [int(counts.sum())], "n_distinct": [len(words)],
         })
 
     packed = texts.mapInArrow(count, "segment int, w binary, nw binary, low binary, high binary, np binary")
-    return packed.groupBy("segment").applyInArrow(merge, "segment int, words binary, counts binary, filter binary, n_tokens bigint, n_distinct bigint")
+    return packed.groupBy("segment").applyInArrow(merge, "segment int, words binary, counts binary, word_filter binary, pair_filter binary, n_tokens bigint, n_distinct bigint")
+
+
+def load_filter(model: DataFrame, column: str, n_segments: int, rounds: int = 1, turn: int = 0) -> CountFilter:
+    """A filter of the segments whose number leaves ``turn`` when divided by ``rounds``; the others are empty."""
+    parts = [bytes(8)] * n_segments
+    for segment, part in model.filter(F.col("segment") % rounds == turn).select("segment", column).toLocalIterator():
+        parts[segment] = bytes(part)
+    return CountFilter(parts)
+
+
+@dataclass
+class PairScorer:
+    """Smoothed log10 probabilities of words after the ones before them, for the pairs of one round."""
+
+    words: Broadcast
+    pairs: Broadcast
+    n_segments: int
+    rounds: int
+    turn: int
+    divisor: float
+    pair_weight: float
+
+    def sums(self, tokens: np.ndarray, first: np.ndarray, words: np.ndarray, which: np.ndarray) -> np.ndarray:
+        """Per text, the sum over its pairs of this round; ``words[which]`` are the tokens."""
+        before, pairs = pair_grams(tokens, first)
+        text = np.repeat(np.arange(len(first) - 1), np.diff(first))
+        mine = pairs % np.uint64(self.n_segments) % np.uint64(self.rounds) == self.turn
+        approximate = self.words.value.counts(words)
+        own, before_count = approximate[which[mine]], approximate[np.searchsorted(words, before[mine])]
+        # A pair can't be more frequent than either of its words.
+        both = np.minimum(self.pairs.value.counts(pairs[mine]), np.minimum(before_count, own))
+        alone = np.maximum(self.pair_weight / (before_count + self.pair_weight), LEAST_ALONE)
+        chance = np.log10((1 - alone) * both / np.maximum(before_count, 1) + alone * (own + 1) / 10**self.divisor)
+        return np.bincount(text[mine], chance, len(first) - 1)
+
+
+def add_pair_scores(rows: DataFrame, scorer: PairScorer) -> DataFrame:
+    """Rows of an id, a text and a score, with the text's pairs of one round added to the score."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            more = [np.zeros(0)]
+            for part in text_slices(batch.column(1)):
+                tokens, first = token_hashes(part)
+                more.append(scorer.sums(tokens, first, *np.unique(tokens, return_inverse=True)))
+            score = batch.column(2).to_numpy(zero_copy_only=False) + np.concatenate(more)
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(score)], batch.schema.names)
+
+    return rows.mapInArrow(add, rows.schema)
 
 
 def score_documents(
@@ -175,24 +225,21 @@ def score_documents(
     add-one unigrams with exact counts.  Null texts count as empty and have one
     token, the end.  Repeated rows get equal results.
 
-    The filter grows with the corpus.  If it exceeds ``max_filter_bytes``, the
-    corpus is counted again without the rarest pairs, which are then scored by
-    their single words.
+    The filters grow with the corpus.  One of all words is broadcast whole, and
+    it is an error if it exceeds ``max_filter_bytes``.  That of the pairs is cut
+    to that size, and every text is read once for each piece.
     """
     spark = docs.sparkSession
     size = training.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
-    n_segments, min_pair_count = max(1, size // SEGMENT_TEXT_BYTES), 1
-    while True:
-        model = cut_lineage(count_corpus(training.select(text_col), n_segments, min_pair_count))
-        facts = model.agg(F.sum("n_tokens").alias("n"), F.sum("n_distinct").alias("v"), F.sum(F.octet_length("filter")).alias("bytes")).first()
-        if (facts["bytes"] or 0) <= max_filter_bytes:
-            break
-        min_pair_count += 1
+    n_segments = max(1, size // SEGMENT_TEXT_BYTES)
+    model = cut_lineage(count_corpus(training.select(text_col), n_segments))
+    sizes = [F.sum(F.octet_length(c)).alias(c) for c in ("word_filter", "pair_filter")]
+    facts = model.agg(F.sum("n_tokens").alias("n"), F.sum("n_distinct").alias("v"), *sizes).first()
     n_train, n_distinct = facts["n"] or 0, facts["v"] or 0
+    if (facts["word_filter"] or 0) > max_filter_bytes:
+        raise ValueError(f"the filter of all words takes {facts['word_filter']} bytes; allow more by max_filter_bytes")
+    rounds = min(n_segments, max(1, -(-(facts["pair_filter"] or 0) // max_filter_bytes)))
 
-    parts = [b""] * n_segments
-    for row in model.select("segment", "filter").toLocalIterator():
-        parts[row["segment"]] = bytes(row["filter"])
     least = n_train / FREQUENT_WORDS
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -205,28 +252,27 @@ def score_documents(
     # At most FREQUENT_WORDS words can have that share of all tokens.
     frequent = model.select("words", "counts").mapInArrow(pick, "word bigint, n bigint").toPandas()
     order = np.argsort(frequent["word"].to_numpy().view(np.uint64))
-    shared = spark.sparkContext.broadcast(
-        (CountFilter(parts), frequent["word"].to_numpy().view(np.uint64)[order], frequent["n"].to_numpy()[order])
-    )
-    del parts
+    shared = spark.sparkContext.broadcast((frequent["word"].to_numpy().view(np.uint64)[order], frequent["n"].to_numpy()[order]))
     divisor = float(np.log10(n_train + n_distinct + 1))
 
+    all_words = spark.sparkContext.broadcast(load_filter(model, "word_filter", n_segments))
+    rows = docs.select(id_col, text_col, F.lit(0.0).alias("_score"))
+    for turn in range(rounds):
+        pairs = spark.sparkContext.broadcast(load_filter(model, "pair_filter", n_segments, rounds, turn))
+        scorer = PairScorer(all_words, pairs, n_segments, rounds, turn, divisor, pair_weight)
+        if turn < rounds - 1:
+            rows = cut_lineage(add_pair_scores(rows, scorer))
+            pairs.unpersist()
+
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counted, often, n_often = shared.value
+        often, n_often = shared.value
         slice_id = TaskContext.get().partitionId() << 32
         for batch in batches:
             for part in text_slices(batch.column(1)):
                 tokens, first = token_hashes(part)
-                before, pairs = pair_grams(tokens, first)
                 words, which = np.unique(tokens, return_inverse=True)
-                approximate = counted.counts(words)
-                own = (approximate + 1)[which] / 10**divisor
-                before_count = approximate[np.searchsorted(words, before)] if len(words) else before
-                both = counted.counts(pairs)
-                # A pair can't be more frequent than either of its words.
-                both = np.minimum(both, np.minimum(before_count, approximate[which]))
-                alone = np.maximum(pair_weight / (before_count + pair_weight), LEAST_ALONE)
-                chance = np.log10((1 - alone) * both / np.maximum(before_count, 1) + alone * own)
+                earlier = batch.column(2).slice(part.first_row, len(part)).to_numpy(zero_copy_only=False)
+                score = earlier + scorer.sums(tokens, first, words, which)
 
                 place = np.searchsorted(often, words)
                 known = place < len(often)
@@ -236,7 +282,7 @@ def score_documents(
                 text = np.repeat(np.arange(len(part)), np.diff(first))
                 logs = np.where(known, np.log10(exact + 1), 0.0)[which]
                 ids = batch.column(0).slice(part.first_row, len(part))
-                sums = [np.bincount(text, v, len(part)) for v in (logs, known[which], chance)]
+                sums = [np.bincount(text, v, len(part)) for v in (logs, known[which])] + [score]
 
                 rare = ~known[which]
                 pair, times = np.unique(which[rare] * len(part) + text[rare], return_counts=True)
@@ -279,7 +325,7 @@ def score_documents(
 
     id_type = docs.schema[id_col].dataType.simpleString()
     texts_type = f"array<struct<id:{id_type},n_tokens:bigint,logs:double,known:double,score:double>>"
-    asked = docs.select(id_col, text_col).mapInArrow(probe, f"segment int, slice bigint, n bigint, asked binary, asker binary, times binary, texts {texts_type}")
+    asked = rows.mapInArrow(probe, f"segment int, slice bigint, n bigint, asked binary, asker binary, times binary, texts {texts_type}")
     answers = asked.groupBy("segment").cogroup(model.select("segment", "words", "counts").groupBy("segment")).applyInArrow(
         answer, f"slice bigint, texts {texts_type}, logs binary, known binary"
     )

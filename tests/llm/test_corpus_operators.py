@@ -191,6 +191,19 @@ def test_language_model(spark, docs, nothing):
     assert language_model.score_documents(nothing, nothing).count() == 0
 
 
+def test_language_model_in_rounds(spark, docs, nothing, monkeypatch):
+    monkeypatch.setattr(language_model, "SEGMENT_TEXT_BYTES", 1 << 16)
+    whole = by_id(language_model.score_documents(docs, docs))
+    turns = []
+    monkeypatch.setattr(language_model, "add_pair_scores", lambda rows, scorer, add=language_model.add_pair_scores: turns.append(scorer.turn) or add(rows, scorer))
+    cut = by_id(language_model.score_documents(docs, docs, max_filter_bytes=8000))
+    assert turns
+    assert {i: r["score"] for i, r in cut.items()} == pytest.approx({i: r["score"] for i, r in whole.items()}, rel=1e-9)
+    with pytest.raises(ValueError):
+        language_model.score_documents(docs, docs, max_filter_bytes=100)
+    assert by_id(language_model.score_documents(docs, nothing))[3]["n_known"] == 0
+
+
 def test_count_filter_reads_counts_back():
     grams = words.mix(np.arange(20000, dtype=np.uint64))
     counts = np.arange(20000) % 50 + 1
