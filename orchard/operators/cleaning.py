@@ -167,6 +167,7 @@ def knn_impute(
     k: int = 5,
     exclude: Sequence[str] = (),
     block_rows: int = 2048,
+    donors: DataFrame | None = None,
 ) -> DataFrame:
     """Fill each missing target cell from its ``k`` nearest donors by Gower distance.
 
@@ -176,7 +177,8 @@ def knn_impute(
     averaged over the columns non-null on both sides.  Donors are rows whose
     target is present; the ``k`` nearest by ``(distance, donor id)`` give the
     fill, their most frequent value (ties to the smallest).  Adds
-    ``<target>_imp`` flags.
+    ``<target>_imp`` flags.  With ``donors``, a table with the same columns,
+    donors and ranges come from there alone, so rows don't affect each other.
 
     The search is exact.  Recipients and donors are cut into blocks of about
     ``block_rows`` rows; each recipient block meets each donor block in one
@@ -189,34 +191,34 @@ def knn_impute(
     txt_cols = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType) and f.name != id_col]
     num_cols = [c for c in num_cols if c not in exclude]
     txt_cols = [c for c in txt_cols if c not in exclude]
-    stats = df.agg(
+    givers = df if donors is None else donors
+    stats = givers.agg(
         *[(F.max(c) - F.min(c)).cast("double").alias(c) for c in num_cols],
-        *[F.count_if(F.col(t).isNull()).alias(f"{t}__null") for t in targets],
-        F.count(F.lit(1)).alias("__rows"),
+        *[F.count(t).alias(f"{t}__held") for t in targets],
     ).first()
+    missing = df.agg(*[F.count_if(F.col(t).isNull()).alias(t) for t in targets]).first()
     ranges = {c: float(stats[c] or 0.0) for c in num_cols}
-    n_rows = stats["__rows"]
     fills = []
     for t in targets:
-        n_missing = stats[f"{t}__null"]
+        n_missing = missing[t]
         if n_missing == 0:
             continue
         feats_num = [c for c in num_cols if c != t]
         feats_txt = [c for c in txt_cols if c != t]
         n_rb = max(1, math.ceil(n_missing / block_rows))
-        n_db = max(1, math.ceil((n_rows - n_missing) / block_rows))
-        base = df.select(
+        n_db = max(1, math.ceil(stats[f"{t}__held"] / block_rows))
+        columns = [
             F.col(id_col).alias("_id"),
             *[F.col(c).cast("double").alias(c) for c in feats_num],
             *feats_txt,
             F.col(t).cast("string").alias("_target_value"),
-        )
-        rec = base.filter(F.col("_target_value").isNull()).select(
+        ]
+        rec = df.select(*columns).filter(F.col("_target_value").isNull()).select(
             F.pmod(F.xxhash64("_id"), F.lit(n_rb)).alias("_rb"),
             F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_db - 1).cast("long"))).alias("_db"),
             "*",
         )
-        don = base.filter(F.col("_target_value").isNotNull()).select(
+        don = givers.select(*columns).filter(F.col("_target_value").isNotNull()).select(
             F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_rb - 1).cast("long"))).alias("_rb"),
             F.pmod(F.xxhash64("_id"), F.lit(n_db)).alias("_db"),
             "*",
