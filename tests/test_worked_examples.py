@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from orchard.functions.stopwords import ENGLISH_STOPWORDS
 from orchard.functions.text import clean_text
-from orchard.operators import clustering, evaluation, graph, kernels, models, terms
+from orchard.operators import clustering, evaluation, graph, kernels, models, profiling, terms
 from orchard.operators.frames import ordered_positions, ordered_running
 
 
@@ -171,3 +171,12 @@ def test_rewritten_customers_are_cleaned_again(spark, small_dir, tmp_path):
     before = bank.imputed(spark, str(tmp_path)).count()
     raw.filter("matricul % 3 = 1").dropDuplicates(["matricul"]).write.mode("append").parquet(path)
     assert before == few.count() < bank.imputed(spark, str(tmp_path)).count()
+
+
+def test_quartiles_with_one_common_value(spark):
+    values = [0.0] * 900 + [float(i) for i in range(1, 301)] + [None] * 7
+    df = spark.createDataFrame([(v, -1.0) for v in values], "v double, same double")
+    got = {r["column_name"]: r for r in profiling.summarize_columns(df).collect()}
+    present = [v for v in values if v is not None]
+    assert [got["v"][q] for q in ("q1", "median", "q3")] == pytest.approx(list(np.percentile(present, [25, 50, 75])))
+    assert got["v"]["n_missing"] == 7 and got["same"]["q3"] == -1.0
