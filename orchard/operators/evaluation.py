@@ -111,7 +111,7 @@ def auc(df: DataFrame, score: str = "score", label: str = "label", by: Sequence[
         F.first("N").alias("N"),
     )
     return area.select(
-        *by, F.try_divide(F.col("_a"), F.col("P") * F.col("N")).alias("auc")
+        *by, F.try_divide(F.col("_a"), F.col("P").cast("double") * F.col("N")).alias("auc")
     )
 
 
