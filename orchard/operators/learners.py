@@ -13,6 +13,7 @@ import math
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -112,59 +113,52 @@ class ForestLearner(TreeLearner):
 
 
 class BoostLearner(TreeLearner):
-    """AdaBoost.M1 by reweighting: ``alpha = ln((1-e)/e) / 2``, misses gain ``exp(alpha)``."""
+    """AdaBoost.M1 by reweighting: ``alpha = ln((1-e)/e) / 2``, misses gain ``exp(alpha)``.
+
+    Every round grows and prunes its tree as ``TreeLearner`` does.
+    """
 
     name = "boosting"
 
-    def __init__(
-        self, id_col: str, label: str, predictors: Sequence[str], rounds: int = 20, max_depth: int = 5,
-        min_leaf: int = 7, seed: int = 0,
-    ):
-        super().__init__(id_col, label, predictors, min_leaf, max_depth, seed)
+    def __init__(self, id_col: str, label: str, predictors: Sequence[str], rounds: int = 20, seed: int = 0, **tree):
+        super().__init__(id_col, label, predictors, seed=seed, **tree)
         self.rounds = rounds
 
     def fit(self, train: DataFrame) -> Scorer:
-        models, alphas = adaboost(train, self.id_col, self.rounds, self.max_depth, self.min_leaf, self.seed)
+        models, classes, alphas = self.boost(train)
         id_col = self.id_col
 
         def score(df: DataFrame) -> DataFrame:
-            return boosted_scores(models, alphas, df, id_col)
+            out = df.select(id_col, "features")
+            for r, model in enumerate(models):
+                one = model.copy().setLeafCol(f"_leaf{r}").setRawPredictionCol("").setProbabilityCol("").setPredictionCol("")
+                out = one.transform(out)
+            leaves = F.array(*[F.col(f"_leaf{r}") for r in range(len(models))])
+            return out.select(id_col, trees.vote_shares(leaves, classes, np.array(alphas)[:, None])[0].alias("prob"))
 
         return score
 
-
-def adaboost(train: DataFrame, id_col: str, rounds: int = 20, max_depth: int = 5, min_leaf: int = 7, seed: int = 0):
-    """Fit ``rounds`` weighted trees; returns the models and their weights ``alpha``."""
-    n = train.count()
-    data = cut_lineage(train.select(id_col, "features", "label", F.lit(1.0 / n).alias("w")))
-    models, alphas = [], []
-    for r in range(rounds):
-        model = trees.fit_tree(data, min_leaf, max_depth, seed + r, weight="w", leaf_col="")
-        scored = model.transform(data).withColumn("_miss", (F.col("prediction") != F.col("label")).cast("double"))
-        stats = scored.agg(F.sum(F.col("w") * F.col("_miss")).alias("bad"), F.sum("w").alias("all")).first()
-        e = stats["bad"] / stats["all"]
-        e = min(max(e, 1e-10), 0.5 - 1e-10)
-        alpha = 0.5 * math.log((1 - e) / e)
-        models.append(model)
-        alphas.append(alpha)
-        grown = scored.select(id_col, "features", "label", (F.col("w") * F.exp(F.lit(alpha) * F.col("_miss"))).alias("w"))
-        total = grown.agg(F.sum("w")).first()[0]
-        data = cut_lineage(grown.withColumn("w", F.col("w") / F.lit(total)))
-    return models, alphas
-
-
-def boosted_scores(models, alphas, df: DataFrame, id_col: str) -> DataFrame:
-    """``prob`` = alpha-weighted share of the trees voting 1."""
-    out = df.select(id_col, "features")
-    votes = []
-    for r, model in enumerate(models):
-        m = model.copy()
-        m.setPredictionCol(f"_p{r}").setRawPredictionCol(f"_raw{r}").setProbabilityCol(f"_pr{r}")
-        out = m.transform(out).drop(f"_raw{r}", f"_pr{r}")
-        votes.append(F.lit(alphas[r]) * (F.col(f"_p{r}") == 1).cast("double"))
-    total = sum(alphas)
-    prob = sum(votes[1:], votes[0]) / F.lit(total) if total > 0 else F.lit(0.5)
-    return out.select(id_col, prob.alias("prob"))
+    def boost(self, train: DataFrame) -> tuple[list, list[np.ndarray], list[float]]:
+        """The rounds' trees, the class of each of their leaves, and the trees' weights."""
+        data = train.select(self.id_col, "features", "label", (F.lit(1.0) / F.lit(float(train.count()))).alias("w"))
+        data = cut_lineage(data)
+        models, classes, alphas = [], [], []
+        for r in range(self.rounds):
+            model = trees.fit_tree(data, self.min_leaf, self.max_depth, self.seed + r, weight="w")
+            nodes = trees.tree_nodes(model)
+            kept = trees.select_subtree(nodes, self.cp, self.min_split)
+            classes.append(trees.leaf_classes(nodes, kept["leaf_of"]))
+            vote = trees.vote_shares(F.array("leaf"), classes[-1:], np.ones((1, 1)))[0]
+            judged = model.transform(data).select(*data.columns, (vote != F.col("label")).cast("double").alias("_miss"))
+            judged = cut_lineage(judged)
+            missed, total = judged.agg(F.sum(F.col("w") * F.col("_miss")), F.sum("w")).first()
+            error = min(max(missed / total, 1e-10), 0.5 - 1e-10)
+            alpha = 0.5 * math.log((1 - error) / error)
+            models.append(model)
+            alphas.append(alpha)
+            grown = F.col("w") * F.exp(F.lit(alpha) * F.col("_miss"))
+            data = judged.withColumn("w", grown / F.lit(total + missed * math.expm1(alpha))).drop("_miss")
+        return models, classes, alphas
 
 
 class SvmLearner:
@@ -184,8 +178,13 @@ class SvmLearner:
         rf = design_formula(predictor_formula(self.label, self.predictors), df).fit(df)
         return rf.transform(df)
 
-    def fit_margins(self, train: DataFrame) -> kernels.KernelSvm:
-        return kernels.fit_kernel_svm(train, self.kernel, self.gamma, self.cost, self.degree, seed=self.seed)
+    def fit_margins(self, train: DataFrame, costs: Sequence[float] | None = None) -> kernels.KernelSvm:
+        """One SVM per cost; the learner's own cost if none is given."""
+        if self.kernel == "radial":
+            kernel = kernels.radial_kernel(self.gamma)
+        else:
+            kernel = kernels.polynomial_kernel(self.gamma, self.degree)
+        return kernels.fit_kernel_svm(train, self.id_col, kernel, costs or [self.cost], seed=self.seed)
 
     def fit(self, train: DataFrame) -> Scorer:
         svm = self.fit_margins(train)

@@ -14,7 +14,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orchard.operators import evaluation, frames, kernels, learners, models, trees
+from orchard.operators import evaluation, frames, learners, models, trees
 from orchard.operators.models import chi2_upper_tail, design_formula, feature_names
 from orchard.operators.subset_fits import SubsetFits
 from orchard.plans import bank
@@ -429,22 +429,15 @@ def bank_forest_size_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     def one(f):
         model = trees.fit_forest(prepared.filter(F.col("fold") != f), max(FOREST_SIZES), FOREST_DEPTH, SEED + f)
         test = prepared.filter(F.col("fold") == f)
-        table = trees.forest_leaf_classes(model, spark)
-        leaves = model.transform(test).select(ID, "label", F.posexplode(vector_to_array("leaves")).alias("tree", "leaf"))
-        voted = leaves.withColumn("leaf", F.col("leaf").cast("int")).join(F.broadcast(table), ["tree", "leaf"])
-        per_row = voted.groupBy(ID, "label").agg(
-            *[F.avg(F.when(F.col("tree") < m, F.col("vote"))).alias(f"p{m}") for m in FOREST_SIZES]
-        )
-        return per_row
+        return trees.forest_votes(model, model.transform(test), ID, FOREST_SIZES)
 
     with ThreadPoolExecutor(max_workers=4) as pool:
         parts = list(pool.map(one, folds))
     rows = parts[0]
     for p in parts[1:]:
         rows = rows.unionByName(p)
-    errs = rows.agg(
-        *[F.avg(((F.col(f"p{m}") > 0.5).cast("double") != F.col("label")).cast("double")).alias(f"e{m}") for m in FOREST_SIZES]
-    ).first()
+    wrong = lambda i: ((F.col("probs")[i] > 0.5).cast("double") != F.col("label")).cast("double")
+    errs = rows.agg(*[F.avg(wrong(i)).alias(f"e{m}") for i, m in enumerate(FOREST_SIZES)]).first()
     values = [(m, float(errs[f"e{m}"])) for m in FOREST_SIZES]
     values.append((None, sum(v for _, v in values) / len(values)))
     return spark.createDataFrame(values, "n_trees int, cv_error double")
@@ -457,9 +450,8 @@ def bank_svm_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten-fold error of the polynomial SVM over gamma and cost in 2^-5 .. 2^5.
 
     With offset 0 the model depends on ``cost * gamma^3`` only, so each
-    distinct product is fitted once per fold on the gamma = 1 feature map.
-    Each fold is mapped once and shared by all its fits, and all of a
-    fold's models score its held-out rows in one pass.
+    distinct product is fitted once per fold at gamma = 1.  All fits of a fold
+    share one kernel matrix and score its held-out rows in one pass.
     """
     df = hash_folds(data(spark, data_dir))
     base = learners.SvmLearner(ID, LABEL, predictors(df), "polynomial", 1.0, 1.0, 3, seed=SEED)
@@ -469,16 +461,14 @@ def bank_svm_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = prepared.select(ID, "label")
 
     def one(f):
-        svms = kernels.fit_kernel_svm_costs(
-            prepared.filter(F.col("fold") != f), "polynomial", 1.0, products, 3, seed=SEED, parallel=4
-        )
-        m = kernels.margins_of_models(svms, prepared.filter(F.col("fold") == f), ID)
+        svm = base.fit_margins(prepared.filter(F.col("fold") != f), products)
+        m = svm.margins_by_cost(prepared.filter(F.col("fold") == f), ID)
         wrong = m.groupBy("model").agg(
             F.sum(((F.col("margin") > 0).cast("double") != F.col("label")).cast("long")).alias("wrong")
         ).collect()
         return {products[r["model"]]: int(r["wrong"] or 0) for r in wrong}
 
-    with ThreadPoolExecutor(max_workers=5) as pool:
+    with ThreadPoolExecutor(max_workers=len(folds)) as pool:
         per_fold = list(pool.map(one, folds))
     n = labels.count()
     err = {product: 0 for product in products}

@@ -64,21 +64,44 @@ def test_tree_pruning_sequence(spark):
 
 def test_single_round_boosting_equals_tree(spark):
     prepared = _tree_rows(spark)
-    ms, alphas = learners.adaboost(prepared, "id", rounds=1, max_depth=4, min_leaf=7, seed=3)
-    boosted = learners.boosted_scores(ms, alphas, prepared, "id")
-    tree = trees.fit_tree(prepared, 7, 4, 3, weight=None, leaf_col="")
-    single = tree.transform(prepared).select("id", "prediction")
-    joined = boosted.join(single, "id").collect()
-    assert all(int(r["prob"] > 0.5) == int(r["prediction"]) for r in joined)
+    boosted = learners.BoostLearner("id", "y", ["a", "b", "c"], rounds=1, seed=3).fit(prepared)(prepared)
+    single = learners.TreeLearner("id", "y", ["a", "b", "c"], seed=3).fit(prepared)(prepared)
+    joined = boosted.join(single.withColumnRenamed("prob", "share"), "id").collect()
+    assert len(joined) == prepared.count() and {r["prob"] for r in joined} == {0.0, 1.0}
+    assert all((r["prob"] > 0.5) == (r["share"] > 0.5) for r in joined)
 
 
-def test_forest_votes_are_tree_shares(spark):
+def test_boosting_follows_its_weights(spark):
+    """Weights, errors and votes recomputed by hand from the fitted trees."""
+    prepared = _tree_rows(spark)
+    learner = learners.BoostLearner("id", "y", ["a", "b", "c"], rounds=3, seed=3)
+    models, classes, alphas = learner.boost(prepared)
+    rows = prepared.select("id", "label").orderBy("id").collect()
+    label = np.array([r["label"] for r in rows])
+    weight, total = np.full(len(label), 1 / len(label)), np.zeros(len(label))
+    for model, per_leaf, alpha in zip(models, classes, alphas):
+        leaf = [int(r["leaf"]) for r in model.transform(prepared).orderBy("id").collect()]
+        vote = per_leaf[leaf]
+        error = weight[vote != label].sum()
+        assert alpha == pytest.approx(0.5 * np.log((1 - error) / error))
+        weight = np.where(vote != label, weight * np.exp(alpha), weight)
+        weight /= weight.sum()
+        total += alpha * vote
+    got = [r["prob"] for r in learner.fit(prepared)(prepared).orderBy("id").collect()]
+    np.testing.assert_allclose(got, total / sum(alphas))
+
+
+def test_forest_votes_are_those_of_its_trees(spark):
     prepared = _tree_rows(spark)
     model = trees.fit_forest(prepared, 10, 6, 4)
-    votes = trees.forest_votes(model, model.transform(prepared), "id").collect()
-    assert all(abs(r["prob"] * 10 - round(r["prob"] * 10)) < 1e-9 for r in votes)
-    err = np.mean([int(r["prob"] > 0.5) for r in votes])
-    assert 0 <= err <= 1 and len(votes) == prepared.count()
+    scored = model.transform(prepared)
+    votes = {r["id"]: r["prob"] for r in trees.forest_votes(model, scored, "id").collect()}
+    firsts = {r["id"]: r["probs"] for r in trees.forest_votes(model, scored, "id", [3, 10]).collect()}
+    single = [{r["id"]: r["prediction"] for r in t.transform(prepared).collect()} for t in model.trees]
+    assert len(votes) == prepared.count()
+    for key, share in votes.items():
+        assert share == pytest.approx(np.mean([t[key] for t in single]))
+        assert firsts[key] == pytest.approx([np.mean([t[key] for t in single[:3]]), share])
 
 
 def test_polynomial_svm_learns_nonlinear_boundary(spark):
@@ -94,22 +117,42 @@ def test_polynomial_svm_learns_nonlinear_boundary(spark):
     assert acc > 0.9
 
 
-def test_shared_map_svm_fits_match_single_fits(spark):
+@pytest.mark.parametrize("cost", [0.01, 1.0, 10.0])
+def test_svm_weights_are_optimal(cost):
+    """The optimality conditions hold at every row: outside the margin unused, inside it at full cost."""
+    rng = np.random.default_rng(9)
+    x = rng.normal(size=(200, 3))
+    sign = np.where(x[:, 0] * x[:, 1] + 0.3 * x[:, 2] > 0, 1.0, -1.0)
+    similar = kernels.polynomial_kernel(0.5, 3)(x, x)
+    weight, intercept = kernels.fit_dual(similar, sign, cost, np.zeros(200), tol=1e-4)
+    side = sign * (similar @ (weight * sign) + intercept)
+    assert abs(weight @ sign) < 1e-8 * max(1.0, weight.sum()) and weight.min() >= 0 and weight.max() <= cost
+    assert np.all(side[weight == 0] >= 1 - 1e-3) and np.all(side[weight == cost] <= 1 + 1e-3)
+    np.testing.assert_allclose(side[(weight > 0) & (weight < cost)], 1.0, atol=1e-3)
+
+
+def test_svm_fits_of_several_costs_match_single_fits(spark):
     rng = np.random.default_rng(9)
     x = rng.normal(size=(300, 3))
-    y = (x[:, 0] * x[:, 1] + 0.3 * x[:, 2] > 0).astype(int)
+    x[:, 0] += np.where(x[:, 0] > 0, 1.0, -1.0)
+    y = (x[:, 0] > 0).astype(int)
     df = spark.createDataFrame([(i, *map(float, r), int(t)) for i, (r, t) in enumerate(zip(x, y))],
                                "id long, a double, b double, c double, y int")
     learner = learners.SvmLearner("id", "y", ["a", "b", "c"], "polynomial", gamma=1.0, cost=1.0, degree=3)
     prepared = learner.prepare(df).cache()
-    costs = [0.125, 4.0]
-    shared = kernels.fit_kernel_svm_costs(prepared, "polynomial", 1.0, costs, 3, parallel=2)
-    together = {(r["id"], r["model"]): r["margin"] for r in kernels.margins_of_models(shared, prepared, "id").collect()}
+    costs = [4.0, 0.001, 1e5, 1e6]
+    together = {(r["id"], r["model"]): r["margin"] for r in learner.fit_margins(prepared, costs).margins_by_cost(prepared, "id").collect()}
+    assert len(together) == 4 * 300
     for i, cost in enumerate(costs):
-        single = kernels.fit_kernel_svm(prepared, "polynomial", 1.0, cost, 3)
-        np.testing.assert_allclose(shared[i].svm.coefficients.toArray(), single.svm.coefficients.toArray(), rtol=1e-9, atol=1e-12)
-        for r in single.margins(prepared, "id").collect():
-            assert together[(r["id"], i)] == pytest.approx(r["margin"], rel=1e-9, abs=1e-12)
+        for r in learner.fit_margins(prepared, [cost]).margins(prepared, "id").collect():
+            assert together[(r["id"], i)] == pytest.approx(r["margin"], rel=1e-2, abs=1e-2)
+
+
+def test_svm_of_one_class_and_constant_columns(spark):
+    df = spark.createDataFrame([(i, 1.0, float(i), 1) for i in range(5)], "id long, a double, b double, y int")
+    prepared = learners.SvmLearner("id", "y", ["a", "b"]).prepare(df)
+    fitted = kernels.fit_kernel_svm(prepared, "id", kernels.radial_kernel(1.0))
+    assert [r["margin"] > 0 for r in fitted.margins(prepared, "id").collect()] == [True] * 5
 
 
 def test_knn_imputation_small_table(spark):

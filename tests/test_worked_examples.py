@@ -110,11 +110,10 @@ def test_roc_auc_error(spark):
     assert evaluation.error_rate(t, "prediction", "label").first()[0] == pytest.approx(0.4)
 
 
-def test_polynomial_map_matches_kernel():
+def test_kernels_on_two_points():
     u, v = np.array([[1.0, 2.0]]), np.array([[3.0, 1.0]])
-    idx, scale = kernels.polynomial_terms(2, 3, 0.25)
-    dot = float((kernels.polynomial_map_array(u, idx, scale) @ kernels.polynomial_map_array(v, idx, scale).T)[0, 0])
-    assert dot == pytest.approx(1.953125) == kernels.polynomial_kernel(u[0], v[0], 0.25, 3)
+    assert kernels.polynomial_kernel(0.25, 3)(u, v)[0, 0] == pytest.approx(1.953125)
+    assert kernels.radial_kernel(0.1)(u, v)[0, 0] == pytest.approx(np.exp(-0.5))
 
 
 def test_ordered_positions_are_a_permutation(spark):
