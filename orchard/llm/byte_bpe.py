@@ -3,8 +3,9 @@
 A long text is cut into overlapping chunks.  Each chunk is split into
 pre-tokens on its own.  Where neighbouring chunks agree on a pre-token boundary
 in their overlap they agree on all later ones, so the text is cut there and the
-pieces are encoded separately.  The identifiers of the pieces, put together,
-are those of the whole text.
+pieces are encoded separately.  No cut follows white space, since how a run of it
+is split depends on what comes after.  The identifiers of the pieces, put
+together, are those of the whole text.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from orchard._shipping import ship_by_value
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+WHITE_SPACE = regex.compile(r"\s")
 CHUNK_CHARS = 1 << 17
 OVERLAP_CHARS = 1 << 11
 
@@ -66,15 +68,18 @@ def _encode_column(df: DataFrame, encoder, text_col: str) -> DataFrame:
 def _cut_points(chunks: DataFrame, chunk_chars: int, overlap_chars: int) -> DataFrame:
     """``(key, chunk, cut)``: where chunk and the one after it agree on a boundary, from the text's start.
 
-    ``cut`` is null where they agree on none, and for the last chunk.
+    Boundaries after white space don't count.  ``cut`` is null where they agree
+    on none, and for the last chunk.
     """
     def bounds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             heads, tails = [], []
             for chunk, text in zip(batch.column(1).to_pylist(), batch.column(2)):
-                starts = np.array(pre_token_starts(text.as_py()), np.int64)
+                piece = text.as_py()
+                starts = np.array(pre_token_starts(piece), np.int64)
                 heads.append(starts[starts < overlap_chars] + chunk * chunk_chars)
-                tails.append(starts[starts >= chunk_chars] + chunk * chunk_chars)
+                late = [s for s in starts[starts >= chunk_chars].tolist() if not WHITE_SPACE.match(piece, s - 1)]
+                tails.append(np.array(late, np.int64) + chunk * chunk_chars)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(heads, pa.list_(pa.int64())), pa.array(tails, pa.list_(pa.int64()))],
                 ["key", "chunk", "head", "tail"],

@@ -168,6 +168,16 @@ def test_encoding_round_trip(docs, nothing, chunk, overlap):
     assert byte_bpe.encode(nothing, path).count() == 0
 
 
+@pytest.mark.parametrize("chunk", [37, 64, 101])
+def test_encoding_in_pieces_keeps_blank_lines(spark, chunk):
+    path = byte_bpe.default_ranks()
+    own = byte_bpe.encoder_of(spark.sparkContext.broadcast(byte_bpe.read_ranks(path)))()
+    # The shifts put every place of a paragraph break at the beginning of a chunk.
+    texts = ["x" * shift + "One line.\n\nTwo\n\n\nthree \t\tfour\n \nfive" * 9 for shift in range(chunk)]
+    got = by_id(byte_bpe.encode(spark.createDataFrame(enumerate(texts), "doc_id long, text string"), path, chunk_chars=chunk, overlap_chars=30))
+    assert [np.frombuffer(got[i]["ids"], "<u4").tolist() for i in range(chunk)] == [own.encode_ordinary(t) for t in texts]
+
+
 def test_token_files(spark, tmp_path):
     (tmp_path / "a").write_bytes(np.array([5, 6, 9, 9, 7, 9, 8], "<u4").tobytes())
     (tmp_path / "b").write_bytes(np.array([9] + [1] * 50 + [9], "<u4").tobytes())
