@@ -288,13 +288,17 @@ def score_documents(
                 pair, times = np.unique(which[rare] * len(part) + text[rare], return_counts=True)
                 asked, asker = words[pair // len(part)], pair % len(part)
                 by, at = _by_segment(asked, n_segments)
+                # The texts' own numbers travel with one segment's words, another one for each slice, so that no segment gets them all.
+                home = int(mix(np.array([slice_id], np.uint64))[0] % np.uint64(n_segments))
                 rows = []
                 for s in range(n_segments):
                     o = by[at[s] : at[s + 1]]
-                    if s == 0 or len(o):
+                    if s == home:
+                        n_before = len(rows)
+                    if s == home or len(o):
                         rows.append((s, slice_id, len(part), _blob(asked[o], "<u8"), _blob(asker[o], "<u4"), _blob(times[o], "<u4")))
                 head = pa.StructArray.from_arrays([ids, pa.array(np.diff(first)), *map(pa.array, sums)], ["id", "n_tokens", "logs", "known", "score"])
-                lists = pa.ListArray.from_arrays(pa.array([0] + [len(part)] * len(rows), pa.int32()), head)
+                lists = pa.ListArray.from_arrays(pa.array([0] * (n_before + 1) + [len(part)] * (len(rows) - n_before), pa.int32()), head)
                 types = [pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.binary()]
                 yield pa.RecordBatch.from_arrays([*[pa.array(c, t) for c, t in zip(zip(*rows), types)], lists], ["segment", "slice", "n", "asked", "asker", "times", "texts"])
                 slice_id += 1

@@ -214,6 +214,17 @@ def test_language_model_in_rounds(spark, docs, nothing, monkeypatch):
     assert by_id(language_model.score_documents(docs, nothing))[3]["n_known"] == 0
 
 
+def test_language_model_spreads_texts_over_segments(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "SEGMENT_TEXT_BYTES", 64)
+    docs = spark.range(64).selectExpr("id AS doc_id", "concat('some words and number ', id) AS text").repartition(16)
+    grouped, frame = [], type(docs)
+    monkeypatch.setattr(frame, "groupBy", lambda self, *by, group=frame.groupBy: grouped.append(self) or group(self, *by))
+    assert language_model.score_documents(docs, docs).count() == 64
+    asked = next(df for df in grouped if "asked" in df.columns)
+    held = [r["n"] for r in asked.selectExpr("segment", "size(texts) AS n").groupBy("segment").sum("n").toDF("segment", "n").collect()]
+    assert sum(held) == 64 and max(held) <= 24
+
+
 def test_count_filter_reads_counts_back():
     grams = words.mix(np.arange(20000, dtype=np.uint64))
     counts = np.arange(20000) % 50 + 1
