@@ -20,7 +20,6 @@ from orchard.llm.words import Texts, find_words, mix, span_hashes, text_slices
 
 NGRAM_BYTES = 4
 BUCKETS = 1 << 16
-TRUSTED_LIMIT = 100_000
 MIN_SCORE = -0.25
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
@@ -91,9 +90,9 @@ def text_counts(texts: Texts) -> list[np.ndarray]:
 def likelihood_ratios(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> np.ndarray:
     """Log ratio of each n-gram bucket's share in trusted documents and in all.
 
-    ``trusted_ids`` is broadcast and must be bounded.  Shares are smoothed
-    towards the corpus, so a bucket that the trusted text never had the chance
-    to show says little.  With no trusted document every ratio is 0.
+    ``trusted_ids`` holds each id once and may be of any size.  Shares are
+    smoothed towards the corpus, so a bucket that the trusted text never had the
+    chance to show says little.  With no trusted document every ratio is 0.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros((2, BUCKETS), np.int64)
@@ -107,7 +106,7 @@ def likelihood_ratios(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "do
         some = np.flatnonzero(seen[0])
         yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(seen[0][some]), pa.array(seen[1][some])], ["bucket", "n_all", "n_trusted"])
 
-    marked = docs.join(F.broadcast(trusted_ids.select(F.col(id_col), F.lit(True).alias("_trusted"))), id_col, "left")
+    marked = docs.select(id_col, text_col).join(trusted_ids.select(F.col(id_col), F.lit(True).alias("_trusted")), id_col, "left")
     counts = (
         marked.select(text_col, "_trusted").mapInArrow(count, "bucket bigint, n_all bigint, n_trusted bigint")
         .groupBy("bucket").agg(F.sum("n_all").alias("n_all"), F.sum("n_trusted").alias("n_trusted")).toPandas()
@@ -167,10 +166,9 @@ def judge(rows: DataFrame, log_ratios: np.ndarray, min_score: float) -> DataFram
     )
 
 
-def trusted_documents(labels: DataFrame, limit: int = TRUSTED_LIMIT) -> DataFrame:
-    """Ids of up to ``limit`` documents labelled as good, chosen by hash."""
-    good = labels.filter("quality = 1").select("doc_id").distinct()
-    return good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
+def trusted_documents(labels: DataFrame) -> DataFrame:
+    """Ids of all documents labelled as good."""
+    return labels.filter("quality = 1").select("doc_id").distinct()
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -127,6 +127,11 @@ def test_quality_counts(spark, docs, nothing):
     assert quality.assess(nothing, trusted).count() == 0
 
 
+def test_every_good_label_is_trusted(spark):
+    labels = spark.range(240_000).selectExpr("id DIV 2 AS doc_id", "1 AS quality")
+    assert quality.trusted_documents(labels).count() == 120_000
+
+
 def test_junk_is_dropped(spark):
     clean = [(i, " ".join(f"plain{(i * k) % 83} words" for k in range(40))) for i in range(60)]
     junk = [(100 + i, " ".join(f"%%{(i * k) % 83}$$ |" for k in range(1, 41))) for i in range(6)]
