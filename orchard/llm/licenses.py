@@ -68,12 +68,14 @@ def scan(
     ``places`` lists ``(label, word)`` for every place where the words of a
     phrase stand in a row, ``blocks`` lists ``(label, word, share)`` for every
     matching block; ``word`` counts from 0.  Blocks begin every half block, so
-    any run of half a block's words lies within one.  Null and empty texts have
-    no finds.  Repeated rows get equal results, an empty table gives none.
+    any run of half a block's words lies within one.  They have ``block_words``
+    words, or for a longer template twice its own.  Null and empty texts have no
+    finds.  Repeated rows get equal results, an empty table gives none.
     """
     phrase_words = [(label, phrase.split()) for label, phrase in phrases]
     sets = [(label, _distinct_words(text)) for label, text in templates]
     needed = [math.ceil(threshold * len(words) - 1e-9) for _, words in sets]
+    halves = [max(block_words // 2, len(re.findall(WORD, text.lower()))) for _, text in templates]
     known = sorted({w for _, words in sets + phrase_words for w in words})
 
     # The explode keeps the word array from being computed again for each use.
@@ -107,8 +109,8 @@ def scan(
     order = F.struct(F.coalesce("n_docs", F.lit(0)).alias("n_docs"), "token")
     spark = docs.sparkSession
     listed = spark.createDataFrame(
-        [(i, label, w, len(words), need) for i, ((label, words), need) in enumerate(zip(sets, needed)) for w in words],
-        "template int, label string, token string, n_template int, need int",
+        [(i, label, w, len(words), need, half) for i, ((label, words), need, half) in enumerate(zip(sets, needed, halves)) for w in words],
+        "template int, label string, token string, n_template int, need int, half int",
     )
     # One row per template word, so its size is set by the arguments.
     ranked = listed.join(frequency, "token", "left").withColumn(
@@ -117,22 +119,24 @@ def scan(
     ranked = cut_lineage(ranked.withColumn("order", order).drop("n_docs"))
     prefix = ranked.filter("at <= n_template - need")
 
-    half = block_words // 2
-    first_block = F.floor(F.col("spot.word") / half)
+    places_in = [
+        F.struct(F.lit(half).alias("half"), (F.floor(F.col("spot.word") / half) - before).alias("block"))
+        for half in sorted({*halves} or {block_words // 2}) for before in (1, 0)
+    ]
     marked = read.filter("spots is not null").select("row", F.explode("spots").alias("spot"))
-    in_blocks = marked.select("row", F.explode(F.array(first_block - 1, first_block)).alias("block"), "spot.token").filter("block >= 0")
+    in_blocks = marked.select("row", F.explode(F.array(*places_in)).alias("at"), "spot.token").select("row", "at.*", "token").filter("block >= 0")
     orders = ranked.select("token", "order").distinct()
-    blocks = in_blocks.join(F.broadcast(orders), "token").groupBy("row", "block").agg(F.array_sort(F.collect_set("order")).alias("tokens"))
-    probes = blocks.select("row", "block", "tokens", F.posexplode("tokens").alias("here", "order"))
+    blocks = in_blocks.join(F.broadcast(orders), "token").groupBy("row", "half", "block").agg(F.array_sort(F.collect_set("order")).alias("tokens"))
+    probes = blocks.select("row", "half", "block", "tokens", F.posexplode("tokens").alias("here", "order"))
     enough = (F.size("tokens") >= F.col("need")) & (
         F.least(F.col("n_template") - F.col("at"), F.size("tokens") - F.col("here")) + F.least("at", "here") >= F.col("need")
     )
-    pairs = probes.join(F.broadcast(prefix.drop("token")), "order").filter(enough).select("row", "block", "tokens", "template").distinct()
+    pairs = probes.join(F.broadcast(prefix.drop("token")), ["order", "half"]).filter(enough).select("row", "half", "block", "tokens", "template").distinct()
     whole = ranked.groupBy("template", "label", "n_template", "need").agg(F.collect_list("order").alias("all"))
     share = F.size(F.array_intersect("tokens", "all")) / F.col("n_template")
     matches = (
         pairs.join(F.broadcast(whole), "template").withColumn("share", share).filter(F.size(F.array_intersect("tokens", "all")) >= F.col("need"))
-        .groupBy("row").agg(F.array_sort(F.collect_list(F.struct("label", (F.col("block") * half).alias("word"), "share"))).alias("blocks"))
+        .groupBy("row").agg(F.array_sort(F.collect_list(F.struct("label", (F.col("block") * F.col("half")).alias("word"), "share"))).alias("blocks"))
     )
     none = F.array().cast("array<struct<label:string,word:bigint,share:double>>")
     return read.join(matches, "row", "left").select(F.col("id").alias(id_col), "n_words", "places", F.coalesce("blocks", none).alias("blocks"))

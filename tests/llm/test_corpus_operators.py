@@ -273,3 +273,11 @@ def test_licenses(spark, nothing):
     assert places(0) == [("mit", 1)] and places(1) == [("mit", 200), ("cc-by-nc", 404)] and places(2) == places(4) == []
     assert {b["label"] for b in got[0]["blocks"]} == {"mit"} and {b["label"] for b in got[3]["blocks"]} == {"gpl-3"}
     assert not got[4]["blocks"] and licenses.scan(nothing).count() == 0
+
+
+def test_long_license_templates_are_found(spark):
+    long, middle = (" ".join(f"{name}{i}" for i in range(n)) for name, n in (("long", 150), ("middle", 50)))
+    texts = [" ".join(["other"] * shift + [text]) for text in (long, middle) for shift in (0, 20, 47, 140)]
+    docs = spark.createDataFrame(enumerate(texts), "doc_id long, text string")
+    got = by_id(licenses.scan(docs, templates=[("long", long), ("middle", middle), ("short", "brief notice")], threshold=1.0))
+    assert [{b["label"] for b in got[i]["blocks"]} for i in range(8)] == [{"long"}] * 4 + [{"middle"}] * 4
