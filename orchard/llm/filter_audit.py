@@ -48,6 +48,7 @@ MICRO_BATCHES = 4
 LAST_ID = (1 << 63) - 1
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 TEXTS_PER_BUCKET = 1000
@@ -149,12 +150,16 @@ def count_kinds(spark: SparkSession, path: str, labels: DataFrame, micro_batches
         batch.groupBy("part", "kind").agg(F.sum("n").alias("n")).write.mode("overwrite").parquet(f"{folder}/counters/batch={number}")
 
     add(spark.createDataFrame([], COUNTER), -1)
-    usual = spark.conf.get(STATE_STORE)
+    # Every partition of the state is a database of its own, so there are no more of them than buckets.
+    partitions = min(buckets, int(spark.conf.get(SHUFFLE_PARTITIONS)))
+    usual = {name: spark.conf.get(name) for name in (STATE_STORE, SHUFFLE_PARTITIONS)}
     spark.conf.set(STATE_STORE, ROCKSDB)
+    spark.conf.set(SHUFFLE_PARTITIONS, partitions)
     try:
         run = changes.writeStream.outputMode("update").foreachBatch(add).option("checkpointLocation", f"{folder}/progress").trigger(availableNow=True).start()
     finally:
-        spark.conf.set(STATE_STORE, usual)
+        for name, value in usual.items():
+            spark.conf.set(name, value)
     run.awaitTermination()
     return spark.read.parquet(f"{folder}/counters").groupBy("part", "kind").agg(F.sum("n").alias("n")).filter("n > 0")
 
