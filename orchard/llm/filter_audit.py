@@ -51,7 +51,7 @@ STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-TEXTS_PER_BUCKET = 1000
+TEXTS_PER_BUCKET = 10_000
 CANDIDATE = ["bucket", "digest", "doc_id", "part", "kind", "n"]
 COUNTER = "part string, kind int, n long"
 
