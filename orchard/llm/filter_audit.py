@@ -47,9 +47,11 @@ SYMBOL[list(b"#$%&*|")] = True
 MICRO_BATCHES = 4
 LAST_ID = (1 << 63) - 1
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State lies on disk, not in the heap.  Every partition has a database of its own, which must not reserve space ahead.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 TEXTS_PER_BUCKET = 10_000
 CANDIDATE = ["bucket", "digest", "doc_id", "part", "kind", "n"]
@@ -150,16 +152,14 @@ def count_kinds(spark: SparkSession, path: str, labels: DataFrame, micro_batches
         batch.groupBy("part", "kind").agg(F.sum("n").alias("n")).write.mode("overwrite").parquet(f"{folder}/counters/batch={number}")
 
     add(spark.createDataFrame([], COUNTER), -1)
-    # Every partition of the state is a database of its own, so there are no more of them than buckets.
-    partitions = min(buckets, int(spark.conf.get(SHUFFLE_PARTITIONS)))
-    usual = {name: spark.conf.get(name) for name in (STATE_STORE, SHUFFLE_PARTITIONS)}
-    spark.conf.set(STATE_STORE, ROCKSDB)
-    spark.conf.set(SHUFFLE_PARTITIONS, partitions)
+    usual = {name: spark.conf.get(name, None) for name in STATE_STORE}
+    for name, value in STATE_STORE.items():
+        spark.conf.set(name, value)
     try:
         run = changes.writeStream.outputMode("update").foreachBatch(add).option("checkpointLocation", f"{folder}/progress").trigger(availableNow=True).start()
     finally:
         for name, value in usual.items():
-            spark.conf.set(name, value)
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
     run.awaitTermination()
     return spark.read.parquet(f"{folder}/counters").groupBy("part", "kind").agg(F.sum("n").alias("n")).filter("n > 0")
 
