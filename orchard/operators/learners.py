@@ -3,8 +3,8 @@
 A learner prepares features on the whole table (so category levels are
 fixed before any split), fits on training rows, and returns a scorer that
 gives ``(id, prob)`` for new rows: the estimated probability of class 1.
-Fits of different folds are submitted concurrently from a small thread
-pool; each fit is itself a distributed MLlib job.
+Logistic models and trees of all folds are fitted in shared passes; fits of the
+other families are submitted concurrently from a small thread pool.
 """
 
 from __future__ import annotations
@@ -16,13 +16,13 @@ from concurrent.futures import ThreadPoolExecutor
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orchard.operators import kernels, trees
+from orchard.operators import joint_trees, kernels, trees
 from orchard.operators.models import design_formula
-from orchard.session import cut_lineage
+from orchard.operators.subset_fits import SubsetFits
 
 Scorer = Callable[[DataFrame], DataFrame]
 
@@ -31,8 +31,16 @@ def predictor_formula(label: str, predictors: Sequence[str]) -> str:
     return f"{label} ~ {' + '.join(predictors)}" if predictors else f"{label} ~ 1"
 
 
+def prepare_for_trees(df: DataFrame, label: str, predictors: Sequence[str]) -> DataFrame:
+    pipe, _ = trees.tree_features(df.select(label, *predictors), label)
+    return trees.with_label(pipe.transform(df), label)
+
+
 class GlmLearner:
-    """Unpenalized logistic regression on dummy-coded predictors."""
+    """Unpenalized logistic regression on dummy-coded predictors.
+
+    The models of all folds of a validation are fitted in shared passes.
+    """
 
     name = "logistic"
 
@@ -44,52 +52,70 @@ class GlmLearner:
         return rf.transform(df)
 
     def fit(self, train: DataFrame) -> Scorer:
-        model = GeneralizedLinearRegression(
-            family="binomial", link="logit", featuresCol="features", labelCol="label", maxIter=100, regParam=0.0
-        ).fit(train)
-        id_col = self.id_col
-
-        def score(df: DataFrame) -> DataFrame:
-            return model.transform(df).select(id_col, F.col("prediction").alias("prob"))
-
-        return score
+        fits = SubsetFits(train)
+        (_, beta), = fits.fit([range(len(fits.mean))])
+        return lambda df: self._score(df, fits, {None: beta}, F.lit(None).cast("int")).select(self.id_col, "prob")
+
+    def validate(self, prepared: DataFrame, folds: Sequence[int], fold_col: str) -> DataFrame:
+        fits = SubsetFits(prepared, fold_col)
+        found = fits.fit([range(len(fits.mean))] * len(folds), left_out=folds)
+        return self._score(prepared, fits, {f: beta for f, (_, beta) in zip(folds, found)}, F.col(fold_col).cast("int")).withColumnRenamed("_fold", fold_col)
+
+    def _score(self, df: DataFrame, fits: SubsetFits, betas: dict, fold: Column) -> DataFrame:
+        """``(id, _fold, prob)`` by the coefficients that belong to each row's fold."""
+        slopes = {f: np.array([beta[c] for c in range(len(fits.mean))]) / fits.scale for f, beta in betas.items()}
+        table = F.create_map(*[
+            part for f, slope in slopes.items()
+            for part in (F.lit(-1 if f is None else f), F.array(*[F.lit(float(v)) for v in (betas[f][-1] - slope @ fits.mean, *slope)]))
+        ])
+        own = table[F.coalesce(fold, F.lit(-1))]
+        inputs = F.concat(F.array(F.lit(1.0)), vector_to_array("features"))
+        margin = F.aggregate(F.zip_with(inputs, own, lambda x, b: x * b), F.lit(0.0), lambda total, x: total + x)
+        return df.select(self.id_col, fold.alias("_fold"), (1 / (1 + F.exp(-margin))).alias("prob"))
 
 
 class TreeLearner:
     """Gini classification tree on ``predictors``, pruned at complexity ``cp``.
 
-    Leaves keep at least ``min_leaf`` rows and nodes under ``min_split`` rows stay whole.
+    Leaves keep at least ``min_leaf`` rows and nodes under ``min_split`` rows stay
+    whole.  The trees of all folds of a validation grow in shared passes.
     """
 
     name = "tree"
 
-    def __init__(
-        self, id_col: str, label: str, predictors: Sequence[str], min_leaf: int = 7,
-        max_depth: int = trees.MAX_DEPTH, seed: int = 0, cp: float = 0.01, min_split: int = 20,
-    ):
+    def __init__(self, id_col: str, label: str, predictors: Sequence[str], min_leaf: int = 7, min_split: int = 20, cp: float = 0.01):
         self.id_col, self.label, self.predictors = id_col, label, list(predictors)
-        self.min_leaf, self.max_depth, self.seed = min_leaf, max_depth, seed
-        self.cp, self.min_split = cp, min_split
+        self.min_leaf, self.min_split, self.cp = min_leaf, min_split, cp
 
     def prepare(self, df: DataFrame) -> DataFrame:
-        pipe, _ = trees.tree_features(df.select(self.label, *self.predictors), self.label)
-        return trees.with_label(pipe.transform(df), self.label)
+        return prepare_for_trees(df, self.label, self.predictors)
+
+    def grow(self, rows: DataFrame, n_trees: int, grid: joint_trees.Grid) -> list[joint_trees.Tree]:
+        found = joint_trees.grow(rows, n_trees, grid, self.min_leaf, self.min_split, self.cp)
+        return [joint_trees.pruned(tree, self.cp) for tree in found]
+
+    def train(self, rows: DataFrame, n_models: int, grid: joint_trees.Grid) -> list[list[tuple[joint_trees.Tree, np.ndarray]]]:
+        """Per model its trees, with what each of their leaves adds to the probability."""
+        return [[(tree, tree.class_share())] for tree in self.grow(rows, n_models, grid)]
 
     def fit(self, train: DataFrame) -> Scorer:
-        model = trees.fit_tree(train, self.min_leaf, self.max_depth, self.seed)
-        nodes = trees.tree_nodes(model)
-        kept = trees.select_subtree(nodes, self.cp, self.min_split)
-        table = trees.leaf_class_table(nodes, kept["leaf_of"], train.sparkSession)
-        id_col = self.id_col
+        grid = joint_trees.fit_grid(train)
+        models = self.train(joint_trees.training_rows(train, grid), 1, grid)
+        return lambda df: self._score(df, grid, models, F.lit(0))
 
-        def score(df: DataFrame) -> DataFrame:
-            leaves = model.transform(df).select(id_col, F.col("leaf").cast("int").alias("leaf"))
-            return leaves.join(F.broadcast(table), "leaf").select(id_col, "prob")
+    def validate(self, prepared: DataFrame, folds: Sequence[int], fold_col: str) -> DataFrame:
+        grid = joint_trees.fit_grid(prepared)
+        models = self.train(joint_trees.training_rows(prepared, grid, folds, fold_col), len(folds), grid)
+        own = F.array_position(F.array(*map(F.lit, folds)), F.col(fold_col)) - 1
+        return self._score(prepared, grid, models, own, fold_col)
 
-        return score
+    def _score(self, df: DataFrame, grid: joint_trees.Grid, models: list, which: Column, *columns: str) -> DataFrame:
+        rows = joint_trees.binned_rows(df, grid, self.id_col, *columns, which.cast("int").alias("which"))
+        scored = joint_trees.score_rows(rows, models, self.id_col, *columns)
+        return scored.select(self.id_col, *columns, F.least("value", F.lit(1.0)).alias("prob"))
 
 
-class ForestLearner(TreeLearner):
+class ForestLearner:
     """Bootstrap forest of deep trees with sqrt(p) candidates per split; majority vote."""
 
     name = "forest"
@@ -98,8 +124,11 @@ class ForestLearner(TreeLearner):
         self, id_col: str, label: str, predictors: Sequence[str], n_trees: int = 100,
         max_depth: int = trees.MAX_DEPTH, seed: int = 0,
     ):
-        super().__init__(id_col, label, predictors, 1, max_depth, seed)
-        self.n_trees = n_trees
+        self.id_col, self.label, self.predictors = id_col, label, list(predictors)
+        self.n_trees, self.max_depth, self.seed = n_trees, max_depth, seed
+
+    def prepare(self, df: DataFrame) -> DataFrame:
+        return prepare_for_trees(df, self.label, self.predictors)
 
     def fit(self, train: DataFrame) -> Scorer:
         model = trees.fit_forest(train, self.n_trees, self.max_depth, self.seed)
@@ -119,45 +148,32 @@ class BoostLearner(TreeLearner):
 
     name = "boosting"
 
-    def __init__(self, id_col: str, label: str, predictors: Sequence[str], rounds: int = 20, seed: int = 0, **tree):
-        super().__init__(id_col, label, predictors, seed=seed, **tree)
+    def __init__(self, id_col: str, label: str, predictors: Sequence[str], rounds: int = 20, **tree):
+        super().__init__(id_col, label, predictors, **tree)
         self.rounds = rounds
 
-    def fit(self, train: DataFrame) -> Scorer:
-        models, classes, alphas = self.boost(train)
-        id_col = self.id_col
-
-        def score(df: DataFrame) -> DataFrame:
-            out = df.select(id_col, "features")
-            for r, model in enumerate(models):
-                one = model.copy().setLeafCol(f"_leaf{r}").setRawPredictionCol("").setProbabilityCol("").setPredictionCol("")
-                out = one.transform(out)
-            leaves = F.array(*[F.col(f"_leaf{r}") for r in range(len(models))])
-            return out.select(id_col, trees.vote_shares(leaves, classes, np.array(alphas)[:, None])[0].alias("prob"))
-
-        return score
-
-    def boost(self, train: DataFrame) -> tuple[list, list[np.ndarray], list[float]]:
-        """The rounds' trees, the class of each of their leaves, and the trees' weights."""
-        data = train.select(self.id_col, "features", "label", (F.lit(1.0) / F.lit(float(train.count()))).alias("w"))
-        data = cut_lineage(data)
-        models, classes, alphas = [], [], []
-        for r in range(self.rounds):
-            model = trees.fit_tree(data, self.min_leaf, self.max_depth, self.seed + r, weight="w")
-            nodes = trees.tree_nodes(model)
-            kept = trees.select_subtree(nodes, self.cp, self.min_split)
-            classes.append(trees.leaf_classes(nodes, kept["leaf_of"]))
-            vote = trees.vote_shares(F.array("leaf"), classes[-1:], np.ones((1, 1)))[0]
-            judged = model.transform(data).select(*data.columns, (vote != F.col("label")).cast("double").alias("_miss"))
-            judged = cut_lineage(judged)
-            missed, total = judged.agg(F.sum(F.col("w") * F.col("_miss")), F.sum("w")).first()
-            error = min(max(missed / total, 1e-10), 0.5 - 1e-10)
-            alpha = 0.5 * math.log((1 - error) / error)
-            models.append(model)
-            alphas.append(alpha)
-            grown = F.col("w") * F.exp(F.lit(alpha) * F.col("_miss"))
-            data = judged.withColumn("w", grown / F.lit(total + missed * math.expm1(alpha))).drop("_miss")
-        return models, classes, alphas
+    def train(self, rows: DataFrame, n_models: int, grid: joint_trees.Grid) -> list[list[tuple[joint_trees.Tree, np.ndarray]]]:
+        return [
+            [(tree, alpha * (tree.class_share() > 0.5) / sum(a for _, a in rounds)) for tree, alpha in rounds]
+            for rounds in self.boost(rows, n_models, grid)
+        ]
+
+    def boost(self, rows: DataFrame, n_models: int, grid: joint_trees.Grid) -> list[list[tuple[joint_trees.Tree, float]]]:
+        """The trees of every model with their weights in the vote."""
+        models: list[list] = [[] for _ in range(n_models)]
+        sizes = rows.agg(F.array(*[F.sum(F.col("weights")[k]) for k in range(n_models)])).first()[0]
+        rows = joint_trees.reweigh(rows, [(None, 0.0, joint_trees.WHOLE / (size or 1.0)) for size in sizes])
+        for left in reversed(range(self.rounds)):
+            changes = []
+            for model, tree in zip(models, self.grow(rows, n_models, grid)):
+                missed, total = tree.missed_weight(), sum(tree.counts[0][:2])
+                error = min(max(missed / max(total, 1.0), 1e-10), 0.5 - 1e-10)
+                alpha = 0.5 * math.log((1 - error) / error)
+                model.append((tree, alpha))
+                changes.append((tree, alpha, joint_trees.WHOLE / max(total + missed * math.expm1(alpha), 1.0)))
+            if left:
+                rows = joint_trees.reweigh(rows, changes)
+        return models
 
 
 class SvmLearner:
@@ -229,8 +245,14 @@ def platt_prob(margin, a: float, b: float):
 def cross_validate(
     prepared: DataFrame, learner, fold_col: str, id_col: str, parallel: int = 4
 ) -> DataFrame:
-    """Out-of-fold ``(id, fold, prob)``: each row scored by a model fitted without its fold."""
+    """Out-of-fold ``(id, fold, prob)``: each row scored by a model fitted without its fold.
+
+    Learners that can fit the models of all folds at once do so; the others fit
+    several folds side by side.
+    """
     folds = sorted(r[0] for r in prepared.select(fold_col).distinct().collect())
+    if hasattr(learner, "validate"):
+        return learner.validate(prepared, folds, fold_col).select(id_col, "prob", F.col(fold_col).cast("int").alias(fold_col))
 
     def one(f):
         scorer = learner.fit(prepared.filter(F.col(fold_col) != f))

@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
+import numpy as np
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orchard.operators import evaluation, frames, learners, models, trees
+from orchard.operators import evaluation, frames, joint_trees, learners, models, trees
 from orchard.operators.models import chi2_upper_tail, design_formula, feature_names
 from orchard.operators.subset_fits import SubsetFits
 from orchard.plans import bank
@@ -25,7 +26,6 @@ ID, LABEL = bank.ID, bank.LABEL
 SEED = 42
 CP = 0.01
 MIN_SPLIT, MIN_LEAF = 20, 7
-TREE_DEPTH = trees.MAX_DEPTH
 FOREST_TREES = 100
 FOREST_DEPTH = trees.MAX_DEPTH
 
@@ -136,40 +136,52 @@ def bank_significant_refit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- classification tree -------------------------------------------------
 
-def _tree(df: DataFrame):
-    learner = learners.TreeLearner(ID, LABEL, predictors(df), MIN_LEAF, TREE_DEPTH, SEED)
-    _, names = trees.tree_features(df, LABEL, [ID])
-    prepared = learner.prepare(df).cache()
-    return prepared, names
+def _tree_learner(df: DataFrame) -> learners.TreeLearner:
+    return learners.TreeLearner(ID, LABEL, predictors(df), MIN_LEAF, MIN_SPLIT, CP)
+
+
+def _single_tree(train: DataFrame, cp: float) -> tuple[joint_trees.Grid, joint_trees.Tree]:
+    """A tree without the splits that pruning at ``cp`` would undo; 0 keeps all that lower its error."""
+    grid = joint_trees.fit_grid(train)
+    tree, = joint_trees.grow(joint_trees.training_rows(train, grid), 1, grid, MIN_LEAF, MIN_SPLIT, cp)
+    return grid, tree
+
+
+def _leaves(df: DataFrame, grid: joint_trees.Grid, tree: joint_trees.Tree, *columns: str) -> DataFrame:
+    """``columns`` and the number of each row's leaf."""
+    rows = joint_trees.binned_rows(df, grid, *columns, F.lit(0).alias("which"))
+    scored = joint_trees.score_rows(rows, [[(tree, np.arange(len(tree.parent)))]], *columns)
+    return scored.select(*columns, F.col("value").cast("int").alias("leaf"))
 
 
 def bank_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leaf, class and class-1 share of every customer in the pruned tree (cp 0.01)."""
-    prepared, _ = _tree(data(spark, data_dir))
-    model = trees.fit_tree(prepared, MIN_LEAF, TREE_DEPTH, SEED)
-    nodes = trees.tree_nodes(model)
-    sub = trees.select_subtree(nodes, CP, MIN_SPLIT)
-    table = trees.leaf_class_table(nodes, sub["leaf_of"], spark)
-    scored = model.transform(prepared).select(ID, F.col("leaf").cast("int").alias("leaf"))
-    return scored.join(F.broadcast(table), "leaf").select(
-        ID, F.col("node").alias("leaf"), "prediction", "prob"
-    )
+    df = data(spark, data_dir)
+    prepared = _tree_learner(df).prepare(df)
+    grid, tree = _single_tree(prepared, CP)
+    tree = joint_trees.pruned(tree, CP)
+    shares = [(node, int(share > 0.5), float(share)) for node, share in enumerate(tree.class_share())]
+    table = spark.createDataFrame(shares, "leaf int, prediction int, prob double")
+    return _leaves(prepared, grid, tree, ID).join(F.broadcast(table), "leaf").select(ID, "leaf", "prediction", "prob")
 
 
 def bank_tree_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gini decrease of each predictor in the pruned tree, scaled to sum 1."""
-    prepared, names = _tree(data(spark, data_dir))
-    model = trees.fit_tree(prepared, MIN_LEAF, TREE_DEPTH, SEED)
-    nodes = trees.tree_nodes(model)
-    sub = trees.select_subtree(nodes, CP, MIN_SPLIT)
-    return trees.subtree_importance(nodes, sub["leaf_of"], names, spark)
+    df = data(spark, data_dir)
+    prepared = _tree_learner(df).prepare(df)
+    _, names = trees.tree_features(df, LABEL, [ID])
+    _, tree = _single_tree(prepared, CP)
+    tree = joint_trees.pruned(tree, CP)
+    splits = [(names[tree.feature[node]], tree.gain[node]) for node in joint_trees.kept_splits(tree)]
+    table = spark.createDataFrame(splits, "predictor string, gain double").groupBy("predictor").agg(F.sum("gain").alias("gain"))
+    return table.select("predictor", (F.col("gain") / F.lit(sum(gain for _, gain in splits))).alias("importance"))
 
 
 def bank_tree_complexity_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nested pruned trees: complexity value, split count and relative error."""
-    prepared, _ = _tree(data(spark, data_dir))
-    model = trees.fit_tree(prepared, MIN_LEAF, TREE_DEPTH, SEED)
-    return trees.complexity_table(trees.tree_nodes(model), spark, MIN_SPLIT)
+    df = data(spark, data_dir)
+    _, tree = _single_tree(_tree_learner(df).prepare(df), 0.0)
+    return spark.createDataFrame(joint_trees.prune(tree).steps, "cp double, n_splits int, rel_error double")
 
 
 def _position_parts(spark, data_dir, prepared):
@@ -180,15 +192,23 @@ def _position_parts(spark, data_dir, prepared):
 
 def bank_tree_complexity_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out error of each pruned tree of the sequence grown on the first 650 customers."""
-    prepared, _ = _tree(data(spark, data_dir))
-    train, test = _position_parts(spark, data_dir, prepared)
-    model = trees.fit_tree(train, MIN_LEAF, TREE_DEPTH, SEED)
-    table = trees.pruned_leaf_table(trees.tree_nodes(model), spark, MIN_SPLIT)
-    scored = model.transform(test).select(ID, "label", F.col("leaf").cast("int").alias("leaf"))
-    joined = scored.join(F.broadcast(table), "leaf")
+    df = data(spark, data_dir)
+    train, test = _position_parts(spark, data_dir, _tree_learner(df).prepare(df).cache())
+    grid, tree = _single_tree(train, 0.0)
+    pruning, shares = joint_trees.prune(tree), tree.class_share()
+    rows = []
+    for leaf in (node for node, feature in enumerate(tree.feature) if feature < 0):
+        path = [leaf]
+        while path[-1]:
+            path.append(tree.parent[path[-1]])
+        for step, (cp, n_splits, _) in enumerate(pruning.steps):
+            top = [node for node in path if pruning.leaf_since[node] <= step][-1]
+            rows.append((cp, n_splits, leaf, float(shares[top] > 0.5)))
+    table = spark.createDataFrame(rows, "cp double, n_splits int, leaf int, prediction double")
+    joined = _leaves(test, grid, tree, "label").join(F.broadcast(table), "leaf")
     return joined.groupBy("cp", "n_splits").agg(
         F.avg((F.col("prediction") != F.col("label")).cast("double")).alias("test_error")
-    ).select("cp", F.col("n_splits").cast("int"), "test_error")
+    ).select("cp", "n_splits", "test_error")
 
 
 # ---- forest --------------------------------------------------------------
@@ -339,7 +359,7 @@ def bank_forest_proximity(spark: SparkSession, data_dir: str, n_probes: int = 10
 def bank_adaboost(spark: SparkSession, data_dir: str) -> DataFrame:
     """AdaBoost of 20 trees fitted on matricul mod 10 != 0, weighted vote on the rest."""
     df = data(spark, data_dir)
-    learner = learners.BoostLearner(ID, LABEL, predictors(df), rounds=20, seed=SEED)
+    learner = learners.BoostLearner(ID, LABEL, predictors(df), rounds=20)
     prepared = learner.prepare(df).cache()
     train, test = _mod_split(prepared)
     scored = learner.fit(train)(test)
@@ -403,7 +423,7 @@ def bank_cv_error(spark: SparkSession, data_dir: str) -> DataFrame:
     df = hash_folds(data(spark, data_dir))
     out = []
     for learner in (
-        learners.TreeLearner(ID, LABEL, predictors(df), MIN_LEAF, TREE_DEPTH, SEED),
+        _tree_learner(df),
         learners.ForestLearner(ID, LABEL, predictors(df), FOREST_TREES, FOREST_DEPTH, SEED),
     ):
         prepared = learner.prepare(df).cache()
@@ -485,9 +505,9 @@ def five_learners(df: DataFrame, logistic_predictors: list[str] | None = None):
     preds = predictors(df)
     return [
         learners.GlmLearner(ID, LABEL, logistic_predictors if logistic_predictors is not None else preds),
-        learners.TreeLearner(ID, LABEL, predictors(df), MIN_LEAF, TREE_DEPTH, SEED),
+        _tree_learner(df),
         learners.ForestLearner(ID, LABEL, predictors(df), FOREST_TREES, FOREST_DEPTH, SEED),
-        learners.BoostLearner(ID, LABEL, predictors(df), 20, seed=SEED),
+        learners.BoostLearner(ID, LABEL, predictors(df), 20),
         learners.SvmLearner(ID, LABEL, preds, "polynomial", 0.25, 1.0, 3, calibration_folds=3, seed=SEED),
     ]
 
@@ -497,11 +517,13 @@ def cross_validated_scores(spark: SparkSession, data_dir: str, logistic_predicto
     raw = data(spark, data_dir)
     folds = bank.bank_stratified_folds(spark, data_dir, SEED).select(ID, "fold")
     df = raw.join(folds, ID).cache()
-    parts = []
-    for learner in five_learners(df, logistic_predictors):
-        prepared = learner.prepare(df).cache()
-        oof = learners.cross_validate(prepared, learner, "fold", ID)
-        parts.append(oof.select(F.lit(learner.name).alias("model"), ID, "fold", "prob"))
+
+    def validate(learner) -> DataFrame:
+        oof = learners.cross_validate(learner.prepare(df).cache(), learner, "fold", ID)
+        return oof.select(F.lit(learner.name).alias("model"), ID, "fold", "prob")
+
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        parts = list(pool.map(validate, five_learners(df, logistic_predictors)))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from orchard.operators import cleaning, clustering, kernels, learners, models, trees
+from orchard.operators import cleaning, clustering, joint_trees, kernels, learners, models, trees
 from orchard.plans import measurements
 
 
@@ -42,30 +42,31 @@ def _tree_rows(spark, n=600, seed=2):
         [(i, float(p), float(q), "u" if p > 0.2 else "v", int(t)) for i, (p, q, t) in enumerate(zip(a, b, y))],
         "id long, a double, b double, c string, y int",
     )
-    learner = learners.TreeLearner("id", "y", ["a", "b", "c"], 7, 6, 0)
+    learner = learners.TreeLearner("id", "y", ["a", "b", "c"])
     return learner.prepare(df).cache()
 
 
 def test_tree_pruning_sequence(spark):
     prepared = _tree_rows(spark)
-    model = trees.fit_tree(prepared, 7, 6, 0)
-    nodes = trees.tree_nodes(model)
-    leaves = [n for n in nodes if n.leaf is not None]
-    assert sum(sum(n.counts) for n in leaves) == pytest.approx(prepared.count())
-    assert all(sum(n.counts) >= 7 for n in leaves)
-    seq = trees.pruning_sequence(nodes, 20)
-    splits = [s["n_splits"] for s in seq]
-    errors = [s["rel_error"] for s in seq]
+    grid = joint_trees.fit_grid(prepared)
+    rows = joint_trees.training_rows(prepared, grid)
+    tree, = joint_trees.grow(rows, 1, grid, 7, 20)
+    leaves = [n for n, feature in enumerate(tree.feature) if feature < 0]
+    assert sum(tree.counts[n][2] for n in leaves) == prepared.count()
+    assert all(tree.counts[n][2] >= 7 for n in leaves)
+    steps = joint_trees.prune(tree).steps
+    splits = [s[1] for s in steps]
+    errors = [s[2] for s in steps]
     assert splits == sorted(splits, reverse=True) and splits[-1] == 0
     assert errors == sorted(errors) and errors[-1] == pytest.approx(1.0)
-    counts = model.transform(prepared).groupBy("leaf").count().collect()
-    assert {int(r["leaf"]): r["count"] for r in counts} == {n.leaf: sum(n.counts) for n in leaves if sum(n.counts) > 0}
+    leaf = tree.descend(np.array([r["bins"] for r in rows.collect()]))
+    assert {n: (leaf == n).sum() for n in np.unique(leaf)} == {n: tree.counts[n][2] for n in leaves}
 
 
 def test_single_round_boosting_equals_tree(spark):
     prepared = _tree_rows(spark)
-    boosted = learners.BoostLearner("id", "y", ["a", "b", "c"], rounds=1, seed=3).fit(prepared)(prepared)
-    single = learners.TreeLearner("id", "y", ["a", "b", "c"], seed=3).fit(prepared)(prepared)
+    boosted = learners.BoostLearner("id", "y", ["a", "b", "c"], rounds=1).fit(prepared)(prepared)
+    single = learners.TreeLearner("id", "y", ["a", "b", "c"]).fit(prepared)(prepared)
     joined = boosted.join(single.withColumnRenamed("prob", "share"), "id").collect()
     assert len(joined) == prepared.count() and {r["prob"] for r in joined} == {0.0, 1.0}
     assert all((r["prob"] > 0.5) == (r["share"] > 0.5) for r in joined)
@@ -74,21 +75,21 @@ def test_single_round_boosting_equals_tree(spark):
 def test_boosting_follows_its_weights(spark):
     """Weights, errors and votes recomputed by hand from the fitted trees."""
     prepared = _tree_rows(spark)
-    learner = learners.BoostLearner("id", "y", ["a", "b", "c"], rounds=3, seed=3)
-    models, classes, alphas = learner.boost(prepared)
-    rows = prepared.select("id", "label").orderBy("id").collect()
-    label = np.array([r["label"] for r in rows])
+    learner = learners.BoostLearner("id", "y", ["a", "b", "c"], rounds=3)
+    grid = joint_trees.fit_grid(prepared)
+    (rounds,) = learner.boost(joint_trees.training_rows(prepared, grid), 1, grid)
+    rows = joint_trees.binned_rows(prepared, grid, "id", "label").orderBy("id").collect()
+    label, bins = np.array([r["label"] for r in rows]), np.array([r["bins"] for r in rows])
     weight, total = np.full(len(label), 1 / len(label)), np.zeros(len(label))
-    for model, per_leaf, alpha in zip(models, classes, alphas):
-        leaf = [int(r["leaf"]) for r in model.transform(prepared).orderBy("id").collect()]
-        vote = per_leaf[leaf]
+    for tree, alpha in rounds:
+        vote = tree.class_share()[tree.descend(bins)] > 0.5
         error = weight[vote != label].sum()
         assert alpha == pytest.approx(0.5 * np.log((1 - error) / error))
         weight = np.where(vote != label, weight * np.exp(alpha), weight)
         weight /= weight.sum()
         total += alpha * vote
     got = [r["prob"] for r in learner.fit(prepared)(prepared).orderBy("id").collect()]
-    np.testing.assert_allclose(got, total / sum(alphas))
+    np.testing.assert_allclose(got, total / sum(alpha for _, alpha in rounds))
 
 
 def test_forest_votes_are_those_of_its_trees(spark):
@@ -220,13 +221,12 @@ def test_backward_aic_equals_single_fits_down_to_the_intercept(spark, card_rows)
 
 
 def test_validated_tree_is_the_pruned_tree(card_rows):
-    from orchard.operators import learners, trees
-
     learner = learners.TreeLearner("matricul", "cartevpr", ["near", "noise", "kind"])
     prepared = learner.prepare(card_rows).cache()
-    model = trees.fit_tree(prepared, 7, trees.MAX_DEPTH, 0)
-    nodes = trees.tree_nodes(model)
-    kept = trees.select_subtree(nodes, 0.01, 20)
-    want = {leaf: sum(nodes[top].counts[1:]) / sum(nodes[top].counts) for leaf, top in kept["leaf_of"].items()}
-    leaves = {r["matricul"]: want[int(r["leaf"])] for r in model.transform(prepared).collect()}
-    assert {r["matricul"]: r["prob"] for r in learner.fit(prepared)(prepared).collect()} == leaves
+    grid = joint_trees.fit_grid(prepared)
+    tree, = joint_trees.grow(joint_trees.training_rows(prepared, grid), 1, grid)
+    share = joint_trees.pruned(tree, 0.01).class_share()
+    rows = joint_trees.binned_rows(prepared, grid, "matricul").collect()
+    leaf = joint_trees.pruned(tree, 0.01).descend(np.array([r["bins"] for r in rows]))
+    want = {r["matricul"]: share[n] for r, n in zip(rows, leaf)}
+    assert {r["matricul"]: r["prob"] for r in learner.fit(prepared)(prepared).collect()} == want
