@@ -24,6 +24,9 @@ from orchard.operators import joint_trees, kernels, trees
 from orchard.operators.models import design_formula
 from orchard.operators.subset_fits import SubsetFits
 
+# A fit gives a task no fewer rows than this.
+ROWS_PER_TASK = 20_000
+
 Scorer = Callable[[DataFrame], DataFrame]
 
 
@@ -243,16 +246,18 @@ def platt_prob(margin, a: float, b: float):
 
 
 def cross_validate(
-    prepared: DataFrame, learner, fold_col: str, id_col: str, parallel: int = 4
+    prepared: DataFrame, learner, fold_col: str, id_col: str, parallel: int = 8
 ) -> DataFrame:
     """Out-of-fold ``(id, fold, prob)``: each row scored by a model fitted without its fold.
 
     Learners that can fit the models of all folds at once do so; the others fit
-    several folds side by side.
+    several folds side by side, on few partitions if the table is small, since a fit
+    has many short jobs.
     """
     folds = sorted(r[0] for r in prepared.select(fold_col).distinct().collect())
     if hasattr(learner, "validate"):
         return learner.validate(prepared, folds, fold_col).select(id_col, "prob", F.col(fold_col).cast("int").alias(fold_col))
+    prepared = prepared.coalesce(math.ceil(prepared.count() / ROWS_PER_TASK) or 1)
 
     def one(f):
         scorer = learner.fit(prepared.filter(F.col(fold_col) != f))
