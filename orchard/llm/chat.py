@@ -2,8 +2,9 @@
 
 Every turn stands between the marks of its role.  A conversation is rendered as
 it is, read back by the template's grammar and compared with its source.  Where
-they differ, its texts hold something that reads as a mark: those conversations
-are rendered again with escaped texts, which read back as they were.
+they differ, or where a text holds a mark that a tokenizer would take for a control
+token, the conversation is rendered again with escaped texts, which read back as
+they were.
 
 An escape puts a backslash after the first character of a mark.  Marks that
 already have backslashes there get one more, so that every text can be restored.
@@ -33,6 +34,11 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, F.lit(ESCAPED), F.lit("$1$2$3"))
 
 
+def holds_mark(turn: Column) -> Column:
+    """Whether a turn's text, or a role that the template has to name, holds a mark."""
+    return turn["text"].rlike(BARE) | turn["role"].rlike(BARE)
+
+
 def _segment(text: Column, loss: bool | Column = False) -> Column:
     loss = F.lit(loss) if isinstance(loss, bool) else loss
     return F.struct(text.alias("text"), loss.alias("loss"))
@@ -89,7 +95,7 @@ def format_conversations(conversations: DataFrame) -> DataFrame:
     ordered = F.transform(F.array_sort(F.collect_list(said)), lambda t: F.struct(t["role"].alias("role"), t["text"].alias("text")))
     sources = conversations.groupBy("conv_id").agg(ordered.alias("turns"))
     plain = _kept(sources, "plain", render(F.col("turns")))
-    tried = _kept(plain, "escaped", parse(formatted(F.col("plain"))) != F.col("turns"))
+    tried = _kept(plain, "escaped", F.exists("turns", holds_mark) | (parse(formatted(F.col("plain"))) != F.col("turns")))
     safe = F.transform("turns", lambda t: F.struct(
         F.when(t["role"].isin(*MARKS), t["role"]).otherwise(escape(t["role"])).alias("role"), escape(t["text"]).alias("text")
     ))
