@@ -106,7 +106,8 @@ def likelihood_ratios(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "do
         some = np.flatnonzero(seen[0])
         yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(seen[0][some]), pa.array(seen[1][some])], ["bucket", "n_all", "n_trusted"])
 
-    marked = docs.select(id_col, text_col).join(trusted_ids.select(F.col(id_col), F.lit(True).alias("_trusted")), id_col, "left")
+    # The ids grow with the corpus, so they are never broadcast, however few a small corpus has.
+    marked = docs.select(id_col, text_col).join(trusted_ids.select(F.col(id_col), F.lit(True).alias("_trusted")).hint("merge"), id_col, "left")
     counts = (
         marked.select(text_col, "_trusted").mapInArrow(count, "bucket bigint, n_all bigint, n_trusted bigint")
         .groupBy("bucket").agg(F.sum("n_all").alias("n_all"), F.sum("n_trusted").alias("n_trusted")).toPandas()
