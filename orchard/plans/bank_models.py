@@ -12,7 +12,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orchard.operators import evaluation, frames, joint_trees, learners, models, trees
@@ -331,25 +331,34 @@ def bank_oob_error(spark: SparkSession, data_dir: str, n_trees: int = FOREST_TRE
     return counts.select("actual", "predicted", "n", F.lit(err).alias("oob_error"))
 
 
+def closest_by_leaves(leaves: DataFrame, probes: DataFrame, id_col: str, top_k: int) -> DataFrame:
+    """``(probe, neighbour, proximity, rank)``: the rows that share the most leaves with each probe.
+
+    ``leaves`` has a row's leaf in every tree.  Only the probes' leaves, whose number
+    is the caller's choice, are looked up, so rows stay where they are however many
+    share a leaf.  Where fewer than ``top_k`` rows share any, the smallest other ids
+    follow with a proximity of 0.
+    """
+    flat = leaves.select(id_col, F.posexplode("leaves").alias("tree", "leaf"))
+    sought = flat.join(F.broadcast(probes), id_col, "left_semi").select(F.col(id_col).alias("probe"), "tree", "leaf")
+    shared = flat.join(F.broadcast(sought), ["tree", "leaf"]).groupBy("probe", F.col(id_col).alias("neighbour")).agg(F.count(F.lit(1)).alias("n"))
+    near = shared.join(leaves.select(F.col(id_col).alias("neighbour"), F.size("leaves").alias("n_trees")), "neighbour")
+    # At most top_k - 1 sharing rows and the probe itself stand before the last one needed.
+    firsts = [r[0] for r in leaves.select(id_col).orderBy(id_col).limit(2 * top_k).collect()]
+    rest = probes.select(F.col(id_col).alias("probe"), F.explode(F.array(*map(F.lit, firsts))).alias("neighbour"), F.lit(0.0).alias("proximity"))
+    every = near.select("probe", "neighbour", (F.col("n") / F.col("n_trees")).alias("proximity")).unionByName(rest)
+    best = every.filter(F.col("probe") != F.col("neighbour")).groupBy("probe", "neighbour").agg(F.max("proximity").alias("proximity"))
+    w = Window.partitionBy("probe").orderBy(F.desc("proximity"), F.asc("neighbour"))
+    return best.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= top_k)
+
+
 def bank_forest_proximity(spark: SparkSession, data_dir: str, n_probes: int = 100, top_k: int = 10) -> DataFrame:
     """For the 100 smallest customer ids, the 10 customers sharing a leaf in the most trees."""
     prepared, _ = _forest_parts(spark, data_dir)
     model = trees.fit_forest(prepared, FOREST_TREES, FOREST_DEPTH, SEED)
-    leaves = cut_lineage(
-        model.transform(prepared).select(ID, F.posexplode(vector_to_array("leaves")).alias("tree", "leaf"))
-    )
+    leaves = cut_lineage(model.transform(prepared).select(ID, vector_to_array("leaves").cast("array<int>").alias("leaves")))
     probes = frames.first_rows(prepared.select(ID), [F.col(ID)], n=n_probes).select(ID)
-    probe_leaves = leaves.join(probes, ID, "left_semi").select(
-        F.col(ID).alias("probe"), "tree", "leaf"
-    )
-    shared = probe_leaves.join(leaves, ["tree", "leaf"]).filter(F.col(ID) != F.col("probe"))
-    prox = shared.groupBy("probe", F.col(ID).alias("neighbour")).agg(
-        (F.count(F.lit(1)) / F.lit(float(FOREST_TREES))).alias("proximity")
-    )
-    from pyspark.sql import Window
-
-    w = Window.partitionBy("probe").orderBy(F.desc("proximity"), F.asc("neighbour"))
-    return prox.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= top_k).select(
+    return closest_by_leaves(leaves, probes, ID, top_k).select(
         F.col("probe").alias(ID), "neighbour", "proximity", F.col("rank").cast("int")
     )
 
