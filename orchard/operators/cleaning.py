@@ -2,19 +2,14 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.ml.feature import StringIndexer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
-from orchard._shipping import ship_by_value
-
-ship_by_value(__name__)
+from orchard.operators.neighbours import nearest_donors
 
 
 def find_sentinel_columns(df: DataFrame, tokens: Sequence[str] = (".", "NA")) -> DataFrame:
@@ -113,53 +108,6 @@ def merge_levels(df: DataFrame, col: str, mapping: Mapping[str, str]) -> DataFra
     return df.withColumn(col, expr)
 
 
-def _gower_block(recipients: pd.DataFrame, donors: pd.DataFrame, num_cols, txt_cols, ranges, k):
-    """Top-k donors of each recipient within one block pair, by (distance, donor id)."""
-    donors = donors.sort_values("_id", kind="stable").reset_index(drop=True)
-    r, d = len(recipients), len(donors)
-    total = np.zeros((r, d))
-    valid = np.zeros((r, d))
-    for c in num_cols:
-        a = recipients[c].to_numpy(dtype="float64")
-        b = donors[c].to_numpy(dtype="float64")
-        ok = ~np.isnan(a)[:, None] & ~np.isnan(b)[None, :]
-        span = ranges[c]
-        contrib = np.abs(a[:, None] - b[None, :]) / span if span > 0 else np.zeros((r, d))
-        total += np.where(ok, contrib, 0.0)
-        valid += ok
-    for c in txt_cols:
-        codes, _ = pd.factorize(pd.concat([recipients[c], donors[c]], ignore_index=True), use_na_sentinel=True)
-        a, b = codes[:r], codes[r:]
-        ok = (a >= 0)[:, None] & (b >= 0)[None, :]
-        total += np.where(ok, (a[:, None] != b[None, :]).astype("float64"), 0.0)
-        valid += ok
-    with np.errstate(invalid="ignore", divide="ignore"):
-        dist = np.where(valid > 0, total / np.maximum(valid, 1), np.inf)
-    order = np.argsort(dist, axis=1, kind="stable")[:, :k]
-    rows = np.repeat(np.arange(r), order.shape[1])
-    cols = order.ravel()
-    return pd.DataFrame(
-        {
-            "_id": recipients["_id"].to_numpy()[rows],
-            "donor": donors["_id"].to_numpy()[cols],
-            "distance": dist[rows, cols],
-            "value": donors["_target_value"].to_numpy()[cols],
-        }
-    )
-
-
-def _block_function(num_cols, txt_cols, ranges, k):
-    def block(rp: pd.DataFrame, dp: pd.DataFrame) -> pd.DataFrame:
-        if rp.empty or dp.empty:
-            return pd.DataFrame(
-                {"_id": pd.Series([], dtype="int64"), "donor": pd.Series([], dtype="int64"),
-                 "distance": pd.Series([], dtype="float64"), "value": pd.Series([], dtype="object")}
-            )
-        return _gower_block(rp, dp, num_cols, txt_cols, ranges, k)
-
-    return block
-
-
 def knn_impute(
     df: DataFrame,
     id_col: str,
@@ -180,80 +128,31 @@ def knn_impute(
     ``<target>_imp`` flags.  With ``donors``, a table with the same columns,
     donors and ranges come from there alone, so rows don't affect each other.
 
-    The search is exact.  Recipients and donors are cut into blocks of about
-    ``block_rows`` rows; each recipient block meets each donor block in one
-    task, where distances are computed as arrays and only the ``k`` best
-    donors per recipient leave the task.  The per-recipient merge of those
-    candidates is bounded by ``k`` times the number of donor blocks.
+    The search is exact but reads only donors that can be near enough; see
+    :mod:`orchard.operators.neighbours`.  Tasks get about ``block_rows`` rows of each side.
     """
-    spark = df.sparkSession
     num_cols = [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType) and f.name != id_col]
     txt_cols = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType) and f.name != id_col]
     num_cols = [c for c in num_cols if c not in exclude]
     txt_cols = [c for c in txt_cols if c not in exclude]
     givers = df if donors is None else donors
-    stats = givers.agg(
-        *[(F.max(c) - F.min(c)).cast("double").alias(c) for c in num_cols],
-        *[F.count(t).alias(f"{t}__held") for t in targets],
-    ).first()
-    missing = df.agg(*[F.count_if(F.col(t).isNull()).alias(t) for t in targets]).first()
-    ranges = {c: float(stats[c] or 0.0) for c in num_cols}
-    fills = []
-    for t in targets:
-        n_missing = missing[t]
-        if n_missing == 0:
-            continue
-        feats_num = [c for c in num_cols if c != t]
-        feats_txt = [c for c in txt_cols if c != t]
-        n_rb = max(1, math.ceil(n_missing / block_rows))
-        n_db = max(1, math.ceil(stats[f"{t}__held"] / block_rows))
-        columns = [
-            F.col(id_col).alias("_id"),
-            *[F.col(c).cast("double").alias(c) for c in feats_num],
-            *feats_txt,
-            F.col(t).cast("string").alias("_target_value"),
-        ]
-        rec = df.select(*columns).filter(F.col("_target_value").isNull()).select(
-            F.pmod(F.xxhash64("_id"), F.lit(n_rb)).alias("_rb"),
-            F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_db - 1).cast("long"))).alias("_db"),
-            "*",
-        )
-        don = givers.select(*columns).filter(F.col("_target_value").isNotNull()).select(
-            F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_rb - 1).cast("long"))).alias("_rb"),
-            F.pmod(F.xxhash64("_id"), F.lit(n_db)).alias("_db"),
-            "*",
-        )
-
-        block = _block_function(feats_num, feats_txt, ranges, k)
-
-        cand = (
-            rec.groupBy("_rb", "_db")
-            .cogroup(don.groupBy("_rb", "_db"))
-            .applyInPandas(block, "_id long, donor long, distance double, value string")
-        )
-        w = Window.partitionBy("_id").orderBy("distance", "donor")
-        nearest = cand.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= k)
-        votes = nearest.groupBy("_id", "value").agg(F.count(F.lit(1)).alias("_votes"))
-        wv = Window.partitionBy("_id").orderBy(F.desc("_votes"), F.asc("value"))
-        fill = (
-            votes.withColumn("_r", F.row_number().over(wv))
-            .filter(F.col("_r") == 1)
-            .select(F.col("_id").alias(id_col), F.col("value").alias(f"_fill_{t}"))
-        )
-        fills.append((t, fill))
-    out = df
-    for t, fill in fills:
-        out = out.join(fill, id_col, "left")
-    result = []
-    for c in df.columns:
-        if c in targets and any(t == c for t, _ in fills):
-            result.append(F.coalesce(F.col(c), F.col(f"_fill_{c}").cast(df.schema[c].dataType)).alias(c))
-        else:
-            result.append(F.col(c))
-    flags = []
-    for t in targets:
-        if any(tt == t for tt, _ in fills):
-            flags.append((F.col(t).isNull() & F.col(f"_fill_{t}").isNotNull()).alias(f"{t}_imp"))
-        else:
-            flags.append(F.lit(False).alias(f"{t}_imp"))
-    return out.select(*result, *flags)
+    spans = givers.agg(F.count(F.lit(1)), *[(F.max(c) - F.min(c)).cast("double") for c in num_cols]).first()[1:]
+    nearest = nearest_donors(
+        df, givers, id_col, targets, num_cols, txt_cols, [s or 0.0 for s in spans], k, block_rows
+    )
+    votes = nearest.groupBy("_id", "target", "value").agg(F.count(F.lit(1)).alias("votes"))
+
+    def most_frequent(target: int) -> Column:
+        return F.min(F.when(F.col("target") == target, F.struct(-F.col("votes"), F.col("value").alias("value"))))["value"]
+
+    fills = votes.groupBy(F.col("_id").alias(id_col)).agg(*[
+        most_frequent(i).alias(f"_fill_{t}") for i, t in enumerate(targets)
+    ])
+    filled = df.join(fills, id_col, "left")
+    return filled.select(
+        *[
+            F.coalesce(F.col(c), F.col(f"_fill_{c}").cast(df.schema[c].dataType)).alias(c) if c in targets else F.col(c)
+            for c in df.columns
+        ],
+        *[(F.col(t).isNull() & F.col(f"_fill_{t}").isNotNull()).alias(f"{t}_imp") for t in targets],
+    )
