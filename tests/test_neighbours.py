@@ -85,3 +85,30 @@ def test_far_cells_are_not_read_and_near_ones_are(spark):
             close = (exact[:, inside & present[:, t]] <= 0.2).any(axis=1) & ~present[:, t]
             assert chosen[close].all()
     assert near.mean() < 0.5
+
+
+def test_a_block_compares_few_of_its_pairs(monkeypatch):
+    rng = np.random.default_rng(5)
+    n, k = 4000, 5
+    texts = np.stack([rng.integers(1, levels + 1, n) for levels in (400, 300, 40, 6, 4, 2)], axis=1)
+    texts[rng.random(n) < 0.1, 3] = 0
+    numbers, held = rng.random((n, 2)), rng.random((n, 1)) < 0.8
+    asking = np.flatnonzero(~held[:, 0] & (texts[:, 3] != 0))
+    spans = np.array([1.0, 1.0])
+    compared = []
+    distances = neighbours.Block.distances
+
+    def counted(self, numbers, row, *rest):
+        compared.append(len(row))
+        return distances(self, numbers, row, *rest)
+
+    monkeypatch.setattr(neighbours.Block, "distances", counted)
+    block = neighbours.Block(numbers, texts, held, spans)
+    [(row, _, donor, distance)] = block.nearest(numbers[asking], texts[asking], np.array([True]), np.full((len(asking), 1), np.inf), k)
+    exact = neighbours.gower(numbers[asking], texts[asking], numbers, texts, spans)
+    exact[:, ~held[:, 0]] = np.inf
+    nearest = np.argsort(exact, axis=1, kind="stable")[:, :k]
+    assert (row == np.repeat(np.arange(len(asking)), k)).all()
+    assert (donor == nearest.ravel()).all()
+    assert (distance == np.take_along_axis(exact, nearest, axis=1).ravel()).all()
+    assert sum(compared) < 0.1 * len(asking) * n
