@@ -62,6 +62,25 @@ def test_nearest_donors_equal_a_comparison_of_every_pair(spark, block_rows, apar
     assert found == every_pair(rows, donors, spans, 5)
 
 
+def test_few_blocks_are_searched_once_each_copy_in_its_own_task(spark, monkeypatch):
+    donors = made_rows(0, 300, 6)
+    searches = []
+    search = neighbours._search
+
+    def counted(*args):
+        searches.append(search(*args))
+        return searches[-1]
+
+    monkeypatch.setattr(neighbours, "_search", counted)
+    df = spark.createDataFrame(donors, SCHEMA)
+    out = neighbours.nearest_donors(df, df, "id", TARGETS, NUMBERS, TEXTS, [8.0, 5.0, 0.0], 5, 100)
+    found = {}
+    for r in out.orderBy("_id", "target", "place").collect():
+        found.setdefault((r["_id"], r["target"]), []).append((round(r["distance"], 9), r["donor"], r["value"]))
+    assert found == every_pair(donors, donors, [8.0, 5.0, 0.0], 5)
+    assert len(searches) == 1
+
+
 def test_without_donors_nothing_is_found(spark):
     rows = spark.createDataFrame(made_rows(0, 10, 3), SCHEMA)
     found = neighbours.nearest_donors(rows, rows.filter("false"), "id", TARGETS, NUMBERS, TEXTS, [1.0, 1.0, 1.0])
