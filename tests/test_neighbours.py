@@ -81,6 +81,26 @@ def test_few_blocks_are_searched_once_each_copy_in_its_own_task(spark, monkeypat
     assert len(searches) == 1
 
 
+def test_rows_with_near_donors_are_searched_once(spark, monkeypatch):
+    donors = made_rows(0, 400, 7)
+    asking = []
+    visits = neighbours._visits
+
+    def counted(rows, *args, **kw):
+        asking.append(rows.count())
+        return visits(rows, *args, **kw)
+
+    monkeypatch.setattr(neighbours, "_visits", counted)
+    df = spark.createDataFrame(donors, SCHEMA)
+    out = neighbours.nearest_donors(df, df, "id", TARGETS, NUMBERS, TEXTS, [8.0, 5.0, 0.0], 5, 20)
+    found = {}
+    for r in out.orderBy("_id", "target", "place").collect():
+        found.setdefault((r["_id"], r["target"]), []).append((round(r["distance"], 9), r["donor"], r["value"]))
+    assert found == every_pair(donors, donors, [8.0, 5.0, 0.0], 5)
+    every, again = asking
+    assert again < every / 10
+
+
 def test_without_donors_nothing_is_found(spark):
     rows = spark.createDataFrame(made_rows(0, 10, 3), SCHEMA)
     found = neighbours.nearest_donors(rows, rows.filter("false"), "id", TARGETS, NUMBERS, TEXTS, [1.0, 1.0, 1.0])
