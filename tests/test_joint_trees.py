@@ -117,6 +117,19 @@ def test_small_nodes_are_finished_as_they_would_have_grown(prepared):
     assert kept[0] == kept[1] == kept[2] and len(kept[0]) > 20
 
 
+def test_middling_tables_take_no_pass_per_level(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    rows = [(i, *map(float, rng.uniform(size=3))) for i in range(20_000)]
+    df = spark.createDataFrame([(i, a, b, int((a > 0.3) ^ (b > 0.6) ^ (c < 0.2))) for i, a, b, c in rows], "id long, a double, b double, y int")
+    prepared = learners.TreeLearner("id", "y", ["a", "b"]).prepare(df)
+    grid = joint_trees.fit_grid(prepared)
+    stored = joint_trees.training_rows(prepared, grid)
+    by_level, = joint_trees.grow(stored, 1, grid, 1000, 3000, small_rows=0)
+    monkeypatch.setattr(joint_trees, "find_splits", None)
+    at_once, = joint_trees.grow(stored, 1, grid, 1000, 3000)
+    assert at_once == by_level and len(at_once.parent) > 6
+
+
 def test_rows_of_one_class_and_no_rows(spark, prepared):
     learner = learners.BoostLearner("id", "y", ["a", "b", "kind"], rounds=2)
     for train in (prepared.filter("y = 1"), prepared.filter("id < 0")):
