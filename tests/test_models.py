@@ -34,6 +34,20 @@ def test_logistic_matches_newton(spark):
     assert fit.null_deviance > fit.deviance and fit.df_null - fit.df_residual == 4
 
 
+def test_logistic_steps_do_not_read_the_table_again(spark):
+    rows, _ = _logit_rows()
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    df = spark.createDataFrame(rows, "id long, x1 double, x2 double, g string, y int")
+    models.logistic_regression(df.mapInPandas(count, df.schema), "y ~ x1 + x2")
+    assert read.value <= 3 * len(rows)
+
+
 def _tree_rows(spark, n=600, seed=2):
     rng = np.random.default_rng(seed)
     a, b = rng.uniform(size=n), rng.uniform(size=n)
