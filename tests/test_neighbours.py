@@ -151,3 +151,12 @@ def test_a_block_compares_few_of_its_pairs(monkeypatch):
     assert (donor == nearest.ravel()).all()
     assert (distance == np.take_along_axis(exact, nearest, axis=1).ravel()).all()
     assert sum(compared) < 0.1 * len(asking) * n
+
+
+def test_tables_of_few_blocks_are_not_summarized(spark, monkeypatch):
+    rows = made_rows(0, 60, 7)
+    df, spans = spark.createDataFrame(rows, SCHEMA), [8.0, 5.0, 0.0]
+    monkeypatch.setattr(neighbours, "Cells", None)
+    found = neighbours.nearest_donors(df, df, "id", TARGETS, NUMBERS, TEXTS, spans, 5, 25).collect()
+    want = every_pair(rows, rows, spans, 5)
+    assert {(r["_id"], r["target"], r["donor"]) for r in found} == {(i, t, d) for (i, t), near in want.items() for _, d, _ in near}
